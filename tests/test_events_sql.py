@@ -1,0 +1,20 @@
+"""Event jobs against their reference SQL on the sf0.01 tables."""
+
+import pytest
+
+from eventlab.plans import events as ev
+from eventlab.plans import sql
+from tests.conftest import check_against_sql
+
+CASES = [
+    ("clean_event_log", ev.clean_event_log, ["user_id", "event_time", "action"]),
+    ("event_feature_table", ev.event_feature_table, ["event_id"]),
+    ("prior_activity_features", ev.prior_activity_features, ["event_id"]),
+    ("cleaning_rule_audit", ev.cleaning_rule_audit, ["step"]),
+]
+
+
+@pytest.mark.parametrize("name,job,key", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, folder, name, job, key):
+    n = check_against_sql(job(spark, folder), sql.load(name), folder, key)
+    assert n > 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,8 @@ def build_session(master: str | None = None, app_name: str = "eventlab", **conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**JOB_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
+                       **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     use_job_settings(spark)
@@ -34,6 +36,32 @@ def use_job_settings(spark: SparkSession) -> None:
     """Apply the runtime settings the jobs depend on to an existing session."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (grouped pandas functions
+    refer to it by name), unless the workers' path already has it."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    if root not in os.environ.get("PYTHONPATH", "").split(os.pathsep):
+        folder = tempfile.mkdtemp(prefix="eventlab-pkg-")
+        archive = os.path.join(folder, "eventlab.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for base, _dirs, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(base, name)
+                        zf.write(full, os.path.relpath(full, root))
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

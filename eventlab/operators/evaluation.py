@@ -331,3 +331,37 @@ def score_distribution_by_day(predictions: DataFrame, threshold: float = DEFAULT
         ratio(F.col("_pred"), F.col("scored")).alias("predicted_share"),
         ratio(F.col("_pos"), F.col("labelled")).alias("positive_share"),
     )
+
+
+def _at_best(curve_df: DataFrame, best: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    counts = best.select(
+        *group_cols, "threshold", "tp", "fp",
+        (F.col("P") - F.col("tp")).alias("fn"), (F.col("N") - F.col("fp")).alias("tn"),
+    )
+    return metrics_from_counts(counts.drop("threshold"), group_cols).join(
+        counts.select(*group_cols, "threshold"), list(group_cols)
+    )
+
+
+def youden_evaluation(scored: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
+    """AUC, Youden threshold and the metrics there, plus accuracy and weighted F1
+    of the most probable class, per group with both classes."""
+    group_cols = list(group_cols)
+    c = curve(score_histogram(scored, group_cols), group_cols)
+    at = _at_best(c, threshold_youden(c, group_cols), group_cols)
+    default = weighted_metrics(scored, group_cols).withColumnRenamed("accuracy", "default_accuracy")
+    return (
+        roc_auc(c, group_cols).select(*group_cols, "roc_auc").join(at, group_cols).join(default, group_cols)
+        .select(*group_cols, "roc_auc", "threshold", "precision", "recall", "f1", "accuracy",
+                "default_accuracy", "weighted_f1")
+    )
+
+
+def f1_evaluation(scored: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
+    """AUC, best-F1 threshold and the confusion counts and metrics there, per group with positives."""
+    group_cols = list(group_cols)
+    c = curve(score_histogram(scored, group_cols), group_cols)
+    at = _at_best(c, threshold_f1(c, group_cols), group_cols)
+    return roc_auc(c, group_cols).select(*group_cols, "roc_auc").join(at, group_cols).select(
+        *group_cols, "roc_auc", "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "accuracy"
+    )

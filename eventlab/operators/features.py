@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from eventlab.functions.columns import SECONDS_PER_DAY, calendar_columns, epoch_seconds, ratio
 from eventlab.operators.cleaning import as_of_literal
+from eventlab.session import checkpoint_root
 
 PURCHASE = "purchase"
 ADD_TO_CART = "add_to_cart"
@@ -137,6 +138,7 @@ def second_features(
     window_seconds: int = WEEK_SECONDS,
     purchase: str = PURCHASE,
     cart: str = ADD_TO_CART,
+    materialize: bool = True,
 ) -> DataFrame:
     """One row per (user_id, second) with trailing-frame, prior and lifetime measures.
 
@@ -151,6 +153,10 @@ def second_features(
         raise ValueError("window_seconds must be a positive whole number of days")
     window_days = window_seconds // SECONDS_PER_DAY
     seconds = activity_by_second(events, purchase, cart)
+    if materialize:
+        # Four consumers read this table: compute it once and cut the lineage.
+        checkpoint_root(events.sparkSession)
+        seconds = seconds.checkpoint(eager=True)
     days = _days_table(seconds, window_days)
     life = days.groupBy("user_id").agg(
         *[F.sum(f"{m}_day").alias(f"life{m}") for m in _MEASURES + ["_c"]],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlab.operators import cleaning, features, profile
-from eventlab.session import use_job_settings
+from eventlab.session import checkpoint_root, use_job_settings
 from eventlab.sources import tables
 
 # Reference time of the event tables: activity ends at the start of December 2025.
@@ -24,6 +24,13 @@ def clean_event_log(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF,
     return cleaning.clean_events(_events(spark, folder), as_of, handle_outliers=handle_outliers)
 
 
+def materialized_clean_log(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
+    """Clean events computed once and stored in the checkpoint folder, for jobs
+    that read them more than once (lineage cut, no repeated dedup shuffle)."""
+    checkpoint_root(spark)
+    return clean_event_log(spark, folder, as_of).checkpoint(eager=True)
+
+
 def dedup_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """One event per normalised (user, time, action): lowest value, then lowest event id."""
     df = _events(spark, folder).where(
@@ -54,7 +61,7 @@ def cleaning_rule_audit(spark: SparkSession, folder: str, as_of: str = DATA_AS_O
 
 def event_feature_table(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
     """Clean events with the calendar, lifetime and trailing seven-day columns."""
-    return features.event_features(clean_event_log(spark, folder, as_of), as_of)
+    return features.event_features(materialized_clean_log(spark, folder, as_of), as_of)
 
 
 def event_calendar(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
@@ -65,12 +72,12 @@ def event_calendar(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) ->
 
 def rolling_week_activity(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
     """Trailing seven-day purchases, value and events for each clean event."""
-    return features.rolling_activity(clean_event_log(spark, folder, as_of))
+    return features.rolling_activity(materialized_clean_log(spark, folder, as_of))
 
 
 def prior_activity_features(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
     """Leak-free features from strictly earlier seconds of the same user."""
-    return features.point_in_time_features(clean_event_log(spark, folder, as_of))
+    return features.point_in_time_features(materialized_clean_log(spark, folder, as_of))
 
 
 def user_active_days(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:

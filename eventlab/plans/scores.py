@@ -95,33 +95,12 @@ def run_rolling_evaluation(spark: SparkSession, folder: str, threshold: float =
 def run_youden_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """The boosted-tree evaluation step: AUC, Youden threshold and metrics there,
     plus accuracy and weighted F1 of the default prediction."""
-    rows = scored_rows(spark, folder)
-    c = ev.curve(ev.score_histogram(rows))
-    best = ev.threshold_youden(c).select(
-        "run_id", "threshold", "tp", "fp",
-        (F.col("P") - F.col("tp")).alias("fn"), (F.col("N") - F.col("fp")).alias("tn"),
-    )
-    at = ev.metrics_from_counts(best.drop("threshold")).join(best.select("run_id", "threshold"), "run_id")
-    return (
-        ev.roc_auc(c).select("run_id", "roc_auc")
-        .join(at, "run_id")
-        .join(ev.weighted_metrics(rows).withColumnRenamed("accuracy", "default_accuracy"), "run_id")
-        .select("run_id", "roc_auc", "threshold", "precision", "recall", "f1", "accuracy",
-                "default_accuracy", "weighted_f1")
-    )
+    return ev.youden_evaluation(scored_rows(spark, folder))
 
 
 def run_f1_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """The forest evaluation step: AUC, best-F1 threshold and the metrics there."""
-    c = ev.curve(ev.score_histogram(scored_rows(spark, folder)))
-    best = ev.threshold_f1(c).select(
-        "run_id", "threshold", "tp", "fp",
-        (F.col("P") - F.col("tp")).alias("fn"), (F.col("N") - F.col("fp")).alias("tn"),
-    )
-    at = ev.metrics_from_counts(best.drop("threshold")).join(best.select("run_id", "threshold"), "run_id")
-    return ev.roc_auc(c).select("run_id", "roc_auc").join(at, "run_id").select(
-        "run_id", "roc_auc", "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "accuracy"
-    )
+    return ev.f1_evaluation(scored_rows(spark, folder))
 
 
 def run_comparison(spark: SparkSession, folder: str) -> DataFrame:

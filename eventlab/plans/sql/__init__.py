@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_INCLUDE = re.compile(r"\{([a-z0-9_]+)\}")
+_INCLUDE = re.compile(r"\{([a-z][a-z0-9_]*)\}")
 
 
 def names() -> list[str]:

@@ -3,7 +3,9 @@
 import pytest
 
 from eventlab.plans import events as ev
+from eventlab.plans import landing as la
 from eventlab.plans import scores as sc
+from eventlab.plans import training as tr
 from eventlab.plans import sql
 from tests.conftest import check_against_sql
 
@@ -43,6 +45,13 @@ CASES = {
     "run_rolling_evaluation": (sc.run_rolling_evaluation, ["run_id", "period"]),
     "run_score_distribution": (sc.run_score_distribution, ["run_id", "event_date"]),
     "thresholded_predictions": (sc.thresholded_predictions, ["prediction_id"]),
+    "typed_landing_rows": (la.typed_landing_rows, ["file_name", "line_no", "user_id", "event_time", "action"]),
+    "quarantined_lines": (la.quarantined_lines, ["file_name", "line_no", "event_time_text", "value_text", "reason"]),
+    "feature_audit": (ev.feature_audit, ["column_name"]),
+    "event_labels": (tr.event_labels, ["event_id"]),
+    "label_class_weights": (tr.label_class_weights, ["label"]),
+    "weighted_labels": (tr.weighted_labels, ["event_id"]),
+    "assembled_rows": (tr.assembled_rows, ["event_id"]),
 }
 
 

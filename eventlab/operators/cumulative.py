@@ -30,13 +30,16 @@ def running_totals(
     buckets: int = 64,
     prefix: str = "cum_",
     with_totals: bool = False,
+    key_range: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` = sum of ``c`` over rows of the same group whose key
     comes at or before this row's key in the requested direction.
 
     ``df`` must hold one row per (group, key), as a histogram does, so ties of
     the key never arise.  With ``with_totals`` the group sums are added as
-    ``total_ + c``.
+    ``total_ + c``.  When the key is spread evenly over a known ``key_range``
+    (a hash draw, for example), buckets are equal slices of that range and no
+    quantile pass is needed, so ``buckets`` can grow with the data.
     """
     group_cols = list(group_cols)
     key: Column = -F.col(order_col) if descending else F.col(order_col)
@@ -46,17 +49,26 @@ def running_totals(
         keyed = keyed.withColumn(_ONE, F.lit(0))
         group_cols = [_ONE]
 
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = keyed.groupBy(*group_cols).agg(
-        F.percentile_approx(_KEY, probs, 10 * buckets).alias(_CUTS)
-    )
-    # Without groups the cut table has one row, a proven bound for a broadcast;
-    # with groups its size follows the group count, so adaptive execution
-    # decides from the measured size.
-    keyed = keyed.join(F.broadcast(cuts) if single else cuts, group_cols, "inner")
-    keyed = keyed.withColumn(
-        _BUCKET, F.size(F.filter(F.col(_CUTS), lambda c: c < F.col(_KEY)))
-    ).drop(_CUTS)
+    if key_range is not None:
+        lo, hi = key_range
+        if descending:
+            lo, hi = -hi, -lo
+        width = (hi - lo) / buckets
+        keyed = keyed.withColumn(
+            _BUCKET, F.least(F.floor((F.col(_KEY) - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
+        )
+    else:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = keyed.groupBy(*group_cols).agg(
+            F.percentile_approx(_KEY, probs, 10 * buckets).alias(_CUTS)
+        )
+        # Without groups the cut table has one row, a proven bound for a broadcast;
+        # with groups its size follows the group count, so adaptive execution
+        # decides from the measured size.
+        keyed = keyed.join(F.broadcast(cuts) if single else cuts, group_cols, "inner")
+        keyed = keyed.withColumn(
+            _BUCKET, F.size(F.filter(F.col(_CUTS), lambda c: c < F.col(_KEY)))
+        ).drop(_CUTS)
 
     parts = group_cols + [_BUCKET]
     bucket_sums = keyed.groupBy(*parts).agg(*[F.sum(c).alias(c) for c in sum_cols])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlab.operators import cleaning, validation
 from eventlab.plans.events import DATA_AS_OF, event_feature_table

@@ -20,7 +20,7 @@ def labelled_features(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF)
     return prepare.derive_label(event_feature_table(spark, folder, as_of))
 
 
-def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Cut the lineage before iterative use: a reliable checkpoint in the shared folder."""
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
@@ -65,7 +65,7 @@ def assembled_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardized_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Model inputs centred and scaled by their population deviation."""
-    rows = _materialize(spark, assembled_rows(spark, folder))
+    rows = materialize(spark, assembled_rows(spark, folder))
     return prepare.standardize(rows).select("event_id", "label", "scaled")
 
 
@@ -79,7 +79,7 @@ def training_rows(spark: SparkSession, folder: str, test_size: float = TEST_SIZE
 
 
 def _fit_gbt_on_split(spark: SparkSession, folder: str, settings: GBTSettings):
-    rows = _materialize(spark, training_rows(spark, folder))
+    rows = materialize(spark, training_rows(spark, folder))
     model = training.fit_gbt(rows.where(F.col("split") == "train"), settings)
     return model, rows
 
@@ -130,7 +130,7 @@ def retrain_logged_run(spark: SparkSession, folder: str, run_id: str = "run-2025
     feats = prepare.assemble_features(labelled_features(spark, folder, as_of), list(run["features"]))
     start, cut = F.lit(run["train_from"]), F.lit(run["train_to"])
     train = feats.where((F.col("event_time") >= start) & (F.col("event_time") < cut))
-    train = _materialize(spark, prepare.apply_class_weights(train, prepare.class_weights(train)))
+    train = materialize(spark, prepare.apply_class_weights(train, prepare.class_weights(train)))
     model = training.fit_gbt(train, settings)
     later = feats.where(F.col("event_time") >= cut)
     return training.score(model, later).select("event_id", "label", "score")

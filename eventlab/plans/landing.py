@@ -29,12 +29,12 @@ def quarantined_lines(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF,
 
 def land_event_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Copy the raw event log unchanged to the Parquet intermediate (replacing earlier
-    output) and return what was landed; the row count is observed while writing."""
+    output) and return what was landed; the row count comes from the written files."""
     use_job_settings(spark)
     out = out or scratch_path(spark, "landed-event-log")
     raw = tables.event_log(spark, folder)
     landed, count = sinks.write_counted(raw, out)
-    if landed.count() != count:
+    if raw.count() != count:
         raise RuntimeError("landed row count differs from the rows read")
     return landed
 

@@ -33,21 +33,22 @@ def split_random(df: DataFrame, test_size: float = 0.2, seed: int = 42, id_col:
     )
 
 
-ROWS_PER_BUCKET = 1_000_000
+# Equal slices of the draw's range used for the running count: the slice table
+# (classes x slices) stays small, and each slice holds 1/65536 of a class.
+RANK_SLICES = 1 << 16
 
 
 def rank_in_class(df: DataFrame, class_cols: Sequence[str], seed: int, id_col: str = "event_id") -> DataFrame:
     """Add ``_rank`` (1-based order of the seeded draw inside the class, ties by id)
     and ``_class_rows`` (rows in the class).
 
-    The draw is uniform on [0, 2^53), so the running count uses equal slices of
-    that range, about ROWS_PER_BUCKET rows each (the row count is one cheap pass).
+    The draw is uniform on [0, 2^53), so the running count uses RANK_SLICES equal
+    slices of that range; no quantile pass and no count of the input are needed.
     """
     class_cols = list(class_cols)
     keyed = df.withColumn("_draw", F.pmod(F.xxhash64(F.lit(int(seed)), F.col(id_col)), F.lit(1 << 53)))
     hist = keyed.groupBy(*class_cols, "_draw").agg(F.count(F.lit(1)).alias("_n"))
-    buckets = max(64, math.ceil(df.count() / ROWS_PER_BUCKET))
-    cum = running_totals(hist, "_draw", ["_n"], class_cols, with_totals=True, buckets=buckets,
+    cum = running_totals(hist, "_draw", ["_n"], class_cols, with_totals=True, buckets=RANK_SLICES,
                          key_range=(0.0, float(1 << 53)))
     tie = Window.partitionBy(*class_cols, "_draw").orderBy(id_col)
     return (

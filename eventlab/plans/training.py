@@ -49,13 +49,15 @@ def random_split(spark: SparkSession, folder: str, test_size: float = TEST_SIZE,
 
 def stratified_split(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
     """Train/test membership keeping the purchase share in both parts."""
-    rows = labelled_features(spark, folder).select("event_id", "label", "event_time")
+    # Read twice (class counts, then ranks): compute the rows once.
+    rows = materialize(spark, labelled_features(spark, folder).select("event_id", "label", "event_time"))
     return sampling.split_stratified(rows, "label", test_size, seed).select("event_id", "label", "event_time", "split")
 
 
 def stratified_folds(spark: SparkSession, folder: str, k: int = 5, seed: int = SEED) -> DataFrame:
     """Cross-validation fold of every labelled event, classes spread evenly."""
-    return sampling.folds_stratified(event_labels(spark, folder), k, "label", seed).select("event_id", "label", "fold")
+    rows = materialize(spark, event_labels(spark, folder))
+    return sampling.folds_stratified(rows, k, "label", seed).select("event_id", "label", "fold")
 
 
 def assembled_rows(spark: SparkSession, folder: str) -> DataFrame:

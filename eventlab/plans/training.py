@@ -123,11 +123,21 @@ def retrain_logged_run(spark: SparkSession, folder: str, run_id: str = "run-2025
     run = runs[0]
     if run["trainer"] != "gbt" or run["status"] != "finished":
         raise ValueError(f"run {run_id} is not a finished boosted-tree run")
+    default = GBTSettings()
+
+    def logged(name: str, cast, fallback):
+        value = run[name]
+        return fallback if value is None or (isinstance(value, float) and value != value) else cast(value)
+
+    # Settings the run did not log fall back to the trainer's defaults.
     settings = GBTSettings(
-        max_iter=int(run["max_iter"]), max_depth=int(run["max_depth"]), step_size=float(run["step_size"]),
-        subsampling_rate=float(run["subsampling_rate"]),
-        min_instances_per_node=int(run["min_instances_per_node"]),
-        min_info_gain=float(run["min_info_gain"]), seed=int(run["seed"]),
+        max_iter=logged("max_iter", int, default.max_iter),
+        max_depth=logged("max_depth", int, default.max_depth),
+        step_size=logged("step_size", float, default.step_size),
+        subsampling_rate=logged("subsampling_rate", float, default.subsampling_rate),
+        min_instances_per_node=logged("min_instances_per_node", int, default.min_instances_per_node),
+        min_info_gain=logged("min_info_gain", float, default.min_info_gain),
+        seed=logged("seed", int, default.seed),
     )
     feats = prepare.assemble_features(labelled_features(spark, folder, as_of), list(run["features"]))
     start, cut = F.lit(run["train_from"]), F.lit(run["train_to"])

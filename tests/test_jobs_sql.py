@@ -1,5 +1,7 @@
 """Jobs against their reference SQL (DuckDB) on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from eventlab.plans import events as ev
@@ -7,7 +9,7 @@ from eventlab.plans import landing as la
 from eventlab.plans import scores as sc
 from eventlab.plans import training as tr
 from eventlab.plans import sql
-from tests.conftest import check_against_sql
+from tests.conftest import check_against_sql, data_dir
 
 CASES = {
     "clean_event_log": (ev.clean_event_log, ["user_id", "event_time", "action"]),
@@ -64,3 +66,13 @@ def test_every_sql_file_is_checked():
 def test_job_matches_sql(spark, folder, name):
     job, key = CASES[name]
     check_against_sql(job(spark, folder), sql.load(name), folder, key)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, name):
+    """The same comparison on the small tables with nulls, repeated rows and keys."""
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    job, key = CASES[name]
+    check_against_sql(job(spark, folder), sql.load(name), folder, key)

@@ -82,3 +82,27 @@ def test_gbt_grid_search_marks_one_best(spark, planted):
     assert all(0.5 < r.mean_cv_auc <= 1.0 for r in got)
     assert math.isfinite(tuning.auc_of(training.score(model, planted).select("label", "score")))
     assert planted.where(F.col("label") == 1.0).count() > 0
+
+
+def test_neighbours_match_brute_force(spark):
+    import numpy as np
+
+    from eventlab.operators import neighbors
+
+    # Made-up points on a coarse lattice (many distance ties) with a repeated vector.
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=(300, 5)), 1)
+    x[10] = x[11]
+    x[12] = x[11]
+    rows = [(i, float(i % 3 == 0), [float(v) for v in x[i]]) for i in range(len(x))]
+    df = spark.createDataFrame(rows, "event_id long, label double, scaled array<double>")
+    d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
+    np.fill_diagonal(d, np.inf)
+    nn = {r.event_id: r.neighbor_id for r in neighbors.nearest_neighbor(df).collect()}
+    assert all(nn[i] == int(np.flatnonzero(d[i] == d[i].min()).min()) for i in range(len(x)))
+    got = {}
+    for r in neighbors.knn(df, 4).collect():
+        got.setdefault(r.event_id, []).append((r.rank, r.neighbor_id))
+    for i in range(len(x)):
+        want = sorted(range(len(x)), key=lambda j: (d[i, j], j))[:4]
+        assert [p for _, p in sorted(got[i])] == want

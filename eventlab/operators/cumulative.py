@@ -54,8 +54,11 @@ def running_totals(
         if descending:
             lo, hi = -hi, -lo
         width = (hi - lo) / buckets
+        # Clamped at both ends, which keeps the bucket order monotone in the key.
         keyed = keyed.withColumn(
-            _BUCKET, F.least(F.floor((F.col(_KEY) - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
+            _BUCKET,
+            F.least(F.greatest(F.floor((F.col(_KEY) - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(buckets - 1))
+            .cast("int"),
         )
     else:
         probs = [i / buckets for i in range(1, buckets)]

@@ -21,6 +21,10 @@ from eventlab.functions.columns import ratio, zero_if_null_ratio
 from eventlab.operators.cumulative import running_totals
 
 DEFAULT_THRESHOLD = 0.5
+# Scores are probabilities: running totals slice [0, 1] into equal buckets (no
+# quantile pass); a value outside the range still lands in an ordered bucket.
+SCORE_RANGE = (0.0, 1.0)
+SCORE_BUCKETS = 1024
 F1_EPSILON = 1e-8  # added to the F1 denominator when choosing a threshold
 ROLLING_DAYS = 7
 
@@ -44,10 +48,15 @@ def score_histogram(scored: DataFrame, group_cols: Sequence[str] = ("run_id",))
     )
 
 
-def curve(hist: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> DataFrame:
-    """H with tp, fp (rows at or above the score) and the class totals P, N."""
+def curve(hist: DataFrame, group_cols: Sequence[str] = ("run_id",),
+          score_range: tuple[float, float] | None = SCORE_RANGE) -> DataFrame:
+    """H with tp, fp (rows at or above the score) and the class totals P, N.
+
+    ``score_range=None`` cuts buckets at quantiles instead, for scores of any range.
+    """
     cum = running_totals(hist, "score", ["positives", "negatives"], group_cols,
-                         descending=True, with_totals=True)
+                         descending=True, with_totals=True,
+                         buckets=SCORE_BUCKETS if score_range else 64, key_range=score_range)
     return cum.select(
         *group_cols, "score", "positives", "negatives",
         F.col("cum_positives").alias("tp"), F.col("cum_negatives").alias("fp"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlab.functions.columns import ratio
-from eventlab.operators.features import ADD_TO_CART, PURCHASE
+from eventlab.operators.features import ADD_TO_CART, PURCHASE, SEGMENT_HIGH, SEGMENT_LOW, segment
 from eventlab.operators.quantiles import interpolated_quantiles
 
 # Delay bands between event time and receipt: (name, exclusive upper end in seconds).
@@ -112,12 +112,16 @@ def segment_conversion_funnel(features: DataFrame, view: str = "view", cart: str
         F.max((F.col("action") == cart).cast("int")).alias("_carted"),
         F.max((F.col("action") == purchase).cast("int")).alias("_bought"),
     )
+    return _funnel_from_flags(per_user, features.sparkSession)
+
+
+def _funnel_from_flags(per_user: DataFrame, spark) -> DataFrame:
     per_segment = per_user.groupBy("user_segment").agg(
         F.count(F.lit(1)).alias("users"), F.sum("_viewed").alias("viewers"),
         F.sum("_carted").alias("carters"), F.sum("_bought").alias("buyers"),
     )
-    spark = features.sparkSession
     segments = spark.range(3).select(F.col("id").cast("int").alias("user_segment"))
+    # The per-segment table has at most three rows: a proven bound for a broadcast.
     filled = segments.join(F.broadcast(per_segment), "user_segment", "left").select(
         "user_segment",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("users", "viewers", "carters", "buyers")],
@@ -128,6 +132,23 @@ def segment_conversion_funnel(features: DataFrame, view: str = "view", cart: str
     })
 
 
+def segment_conversion_funnel_from_events(events: DataFrame, view: str = "view", cart: str = ADD_TO_CART,
+                                          purchase: str = PURCHASE, low: int = SEGMENT_LOW,
+                                          high: int = SEGMENT_HIGH) -> DataFrame:
+    """The funnel straight from clean events: one aggregation per user gives both
+    the segment (lifetime event count) and the funnel flags, so no per-row
+    feature table or join is needed."""
+    per_user = events.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max((F.col("action") == view).cast("int")).alias("_viewed"),
+        F.max((F.col("action") == cart).cast("int")).alias("_carted"),
+        F.max((F.col("action") == purchase).cast("int")).alias("_bought"),
+    )
+    flags = per_user.select(segment(F.col("_n"), low, high).alias("user_segment"), "user_id",
+                            "_viewed", "_carted", "_bought")
+    return _funnel_from_flags(flags, events.sparkSession)
+
+
 def audit_features(features: DataFrame, ranges: Mapping[str, tuple[int, int]] = CALENDAR_RANGES) -> DataFrame:
     """Per checked column: present, rows, nulls, non-null values out of range — one pass."""
     aggs = [F.count(F.lit(1)).alias("rows")]

@@ -117,13 +117,17 @@ def event_value_description(spark: SparkSession, folder: str, as_of: str = DATA_
 
 
 def run_report_statistics(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
-    """Event counts and value statistics of the feature table, for the run report."""
-    return profile.report_statistics(event_feature_table(spark, folder, as_of))
+    """Event counts and value statistics of the feature table, for the run report.
+
+    Feature rows are the clean rows with columns added, and these statistics use
+    only action and value, so they are taken from the clean log directly.
+    """
+    return profile.report_statistics(clean_event_log(spark, folder, as_of))
 
 
 def purchase_rate_by_slot(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
-    """Purchase share per weekday and hour (UTC)."""
-    return profile.purchase_rate_by_hour_weekday(event_feature_table(spark, folder, as_of))
+    """Purchase share per weekday and hour (UTC); only the per-row calendar columns are needed."""
+    return profile.purchase_rate_by_hour_weekday(features.add_calendar(clean_event_log(spark, folder, as_of)))
 
 
 def daily_actions(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
@@ -138,12 +142,13 @@ def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_funnel(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
     """Viewers, cart adders and buyers per activity segment, with conversion rates."""
-    return profile.segment_conversion_funnel(event_feature_table(spark, folder, as_of))
+    return profile.segment_conversion_funnel_from_events(clean_event_log(spark, folder, as_of))
 
 
 def feature_audit(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
-    """Presence, nulls and out-of-range counts of the calendar feature columns."""
-    return profile.audit_features(event_feature_table(spark, folder, as_of))
+    """Presence, nulls and out-of-range counts of the calendar feature columns
+    (per-row columns, so the lifetime and window features are not computed)."""
+    return profile.audit_features(features.add_calendar(clean_event_log(spark, folder, as_of)))
 
 
 def daily_active_users_approx(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:

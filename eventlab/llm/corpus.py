@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.llm import fingerprints, mixing, packing, pseudonyms, quality_classifier, quality_rules, toxicity
+from eventlab.llm import fingerprints, language_id, likelihood, mixing, packing, pseudonyms, quality_classifier, quality_rules, toxicity
 from eventlab.llm.text import fold, words
 from eventlab.session import checkpoint_root, use_job_settings
 from eventlab.sources.tables import read_table
@@ -27,6 +27,14 @@ def _training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(fold(F.col("doc_id"), 5) != 0).select("doc_id", label)
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from its text alone."""
+    docs = _documents(spark, folder, "doc_id", "lang", "text")
+    model = language_id.fit_language_model(docs.where(fold(F.col("doc_id"), 5) != 0))
+    return language_id.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document from the rule ensemble; 1 is predicted from 0.3 on."""
     counted = quality_classifier.statistics(_documents(spark, folder, "doc_id", "text")).drop("text").checkpoint()
@@ -78,6 +86,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "char_distance", "word_distance")
 
 
+def document_likelihoods(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Log10 probability of every document under a subword model of six sevenths of them."""
+    docs = _documents(spark, folder, "doc_id", "text").withColumn("learn", fold(F.col("doc_id"), 7) != 2)
+    file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return likelihood.score_texts(docs, file, "learn").select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """All documents cut into power-of-two sequences of at most 2,048 tokens, one row each."""
     docs = _documents(spark, folder, "doc_id", "text")

@@ -60,11 +60,16 @@ def word_codes(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarr
     return found, codes, offsets - offsets[0]
 
 
-def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sum ``values`` (rows by position) over each [offsets[i], offsets[i + 1]) span."""
-    total = np.zeros((len(values) + 1,) + values.shape[1:], dtype=np.float64)
-    np.cumsum(values, axis=0, out=total[1:])
-    return total[offsets[1:]] - total[offsets[:-1]]
+def pooled_sums(values: np.ndarray, codes: np.ndarray, offsets: np.ndarray, texts: int = 500) -> np.ndarray:
+    """Sum the rows ``values[codes]`` over each text's positions, some texts at a time."""
+    out = np.zeros((len(offsets) - 1,) + values.shape[1:])
+    for start in range(0, len(out), texts):
+        bounds = offsets[start:start + texts + 1]
+        picked = values[codes[bounds[0]:bounds[-1]]]
+        total = np.zeros((len(picked) + 1,) + values.shape[1:])
+        np.cumsum(picked, axis=0, out=total[1:])
+        out[start:start + texts] = total[bounds[1:] - bounds[0]] - total[bounds[:-1] - bounds[0]]
+    return out
 
 
 def slices(batch: pa.RecordBatch, rows: int = 500):

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlab.llm.text import sample_per_class, segment_sums, slices, word_codes
+from eventlab.llm.text import pooled_sums, sample_per_class, slices, word_codes
 
 STEM = 5
 DISCOUNT = 0.75
@@ -54,7 +54,7 @@ class Lexicon:
         """Mean weight per word of each text; 0 for texts without words."""
         found, codes, offsets = word_codes(texts)
         real = pc.not_equal(found, "").to_numpy(zero_copy_only=False).astype(float)
-        sums = segment_sums(np.column_stack([self.weights(found) * real, real])[codes], offsets)
+        sums = pooled_sums(np.column_stack([self.weights(found) * real, real]), codes, offsets)
         return sums[:, 0] / np.maximum(sums[:, 1], 1.0)
 
 
@@ -185,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [model.probability(part.column(at)) for part in slices(batch, 2_000)]
+            values = [model.probability(part.column(at)) for part in slices(batch, 10_000)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(values or [np.zeros(0)]))],
                                              [f.name for f in schema])
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.llm import fingerprints, language_id, likelihood, mixing, packing, pseudonyms, quality_classifier, quality_rules, toxicity
+from eventlab.llm import fingerprints, language_id, likelihood, mixing, near_duplicates, packing, pseudonyms, quality_classifier, quality_rules, toxicity
 from eventlab.llm.text import fold, words
 from eventlab.session import checkpoint_root, use_job_settings
 from eventlab.sources.tables import read_table
@@ -45,6 +45,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates that each document belongs to, and how many others are at
+    least 0.8 similar to it on five-word n-grams."""
+    return near_duplicates.similar_documents(_documents(spark, folder, "doc_id", "text"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from every document."""
     docs = _documents(spark, folder, "doc_id", "source", "text")

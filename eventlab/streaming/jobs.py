@@ -1,22 +1,21 @@
 """Streaming jobs: landing, hourly action counts, per-user daily activity,
 recent purchases and a prediction monitor.
 
-Duplicate handling: a resent row repeats every column, so dropping repeats of
-an id within a watermark on the receipt time keeps state bounded; a copy that
-arrives after its state expired is older than the watermark and is dropped as
-late, which is also right for a copy.
-
-Aggregates run in update mode; each micro-batch's changed groups go to a
-folder named after the batch id (a replay rewrites the same folder), and the
-current table is the latest version of every group (:func:`read_changelog`).
+Which rows count is decided by their own columns, never by a watermark, so a client
+clock that runs ahead or a row that arrives out of order loses nothing.  A resent row
+repeats every column; each micro-batch drops rows whose id was stored before under the
+same receipt date, which touches only the stored ids of the dates in the batch.
+
+Every micro-batch writes its rows or partial sums to a folder named after the batch id
+(a replay rewrites the same folder), and readers add the partial sums up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,7 +25,7 @@ from eventlab.operators.cleaning import as_of_literal
 from eventlab.operators.features import PURCHASE
 
 BATCH_COL = "_batch_id"
-DEDUP_DELAY = "1 hour"
+DAY_COL = "_day"
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -51,122 +50,121 @@ def counted_rows(events: DataFrame, as_of: str | dt.datetime | None) -> DataFram
     })
 
 
-def first_of_id(rows: DataFrame, id_col: str, time_col: str, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Keep the first row of each id; state expires ``delay`` behind ``time_col``."""
-    return rows.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([id_col])
+def not_stored(batch: DataFrame, batch_id: int, store: str, id_col: str, time_col: str) -> DataFrame:
+    """First row of every id that no earlier micro-batch stored under the same UTC date
+    of ``time_col``, with that date as ``_day``."""
+    rows = batch.dropDuplicates([id_col]).withColumn(DAY_COL, F.to_date(time_col))
+    if batch_id == 0:
+        return rows
+    days = [r[0] for r in rows.select(DAY_COL).distinct().collect()]
+    id_type = batch.schema[id_col].dataType.simpleString()
+    stored = batch.sparkSession.read.schema(f"{id_col} {id_type}, {BATCH_COL} long, {DAY_COL} date").parquet(store) \
+        .where((F.col(BATCH_COL) < batch_id) & F.col(DAY_COL).isin(days))
+    return rows.join(stored.select(id_col, DAY_COL), [id_col, DAY_COL], "left_anti")
 
 
 def is_late(limit_seconds: int) -> Column:
     return (F.unix_micros("received_at") - F.unix_micros("event_time")) > F.lit(limit_seconds * 1_000_000)
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, available_now: bool, sink) -> StreamingQuery:
-    writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return sink(writer)
+def _each_once(rows: DataFrame, name: str, checkpoint: str, id_col: str, time_col: str, available_now: bool,
+               write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Run ``write(new rows, batch folder)`` for every micro-batch, each id once."""
+    store = f"{checkpoint}-ids"
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{BATCH_COL}={batch_id}"
+        fresh = not_stored(batch, batch_id, store, id_col, time_col).persist()
+        try:
+            write(fresh.drop(DAY_COL), folder)
+            fresh.select(id_col, DAY_COL).write.mode("overwrite").partitionBy(DAY_COL).parquet(f"{store}/{folder}")
+        finally:
+            fresh.unpersist()
 
-def _changelog_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+    writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.foreachBatch(handle).start()
 
-    return write
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that the micro-batches of a job wrote."""
+    return spark.read.parquet(path).drop(BATCH_COL)
 
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of an update-mode changelog: each key's latest version."""
-    log = spark.read.parquet(path)
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return log.withColumn("_v", F.row_number().over(latest)).where(F.col("_v") == 1).drop("_v", BATCH_COL)
+
+def read_totals(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current table: the partial sums of all micro-batches added up per key."""
+    parts = read_batches(spark, path)
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])
 
 
 def land_events(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
-    """Append every event once (resent copies dropped) to a Parquet table."""
-    rows = first_of_id(file_stream(spark, source, schema), "event_id", "received_at")
-    return _start(rows, "land_events", checkpoint, available_now,
-                  lambda w: w.format("parquet").option("path", sink).outputMode("append").start())
+                available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Store every event once (resent copies dropped); read it with :func:`read_batches`."""
+    return _each_once(file_stream(spark, source, schema, files_per_batch), "land_events", checkpoint,
+                      "event_id", "received_at", available_now,
+                      lambda rows, folder: rows.write.mode("overwrite").parquet(f"{sink}/{folder}"))
 
 
 def hourly_action_counts(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                          as_of: str | dt.datetime | None, lateness_seconds: int = 86400,
-                         slack_seconds: int = 3600, available_now: bool = True) -> list[StreamingQuery]:
-    """Events and value per (UTC hour of event time, action); rows received more than
-    ``lateness_seconds`` after they happened go to a side table instead.
-
-    Two queries share the source: one appends late rows to ``out/late``, one keeps
-    the hourly aggregates.  Their state expires ``lateness + slack`` behind the
-    latest event time; the slack absorbs client clocks running ahead, so the
-    watermark never drops a row the lateness rule keeps.
-    """
-    stream = counted_rows(file_stream(spark, source, schema), as_of)
-    late = first_of_id(stream, "event_id", "received_at").where(is_late(lateness_seconds))
-    q_late = _start(late, "late_rows", f"{checkpoint}/late", available_now,
-                    lambda w: w.format("parquet").option("path", f"{out}/late").outputMode("append").start())
-    on_time = stream.where(~is_late(lateness_seconds))
-    delay = f"{lateness_seconds + slack_seconds} seconds"
-    counts = (
-        on_time.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "action")
-        .agg(F.count(F.lit(1)).alias("events"), F.sum("value").alias("total_value"))
-        .select(F.col("w.start").alias("window_start"), "action", "events", "total_value")
-    )
-    q_counts = _start(counts, "hourly_counts", f"{checkpoint}/counts", available_now,
-                      lambda w: w.outputMode("update").foreachBatch(_changelog_sink(f"{out}/counts")).start())
-    return [q_late, q_counts]
+                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Events and value per (UTC hour of event time, action) in ``out/counts``; rows
+    received more than ``lateness_seconds`` after they happened go to ``out/late`` instead."""
+
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.where(is_late(lateness_seconds)).write.mode("overwrite").parquet(f"{out}/late/{folder}")
+        rows.where(~is_late(lateness_seconds)).groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "action") \
+            .agg(F.count(F.lit(1)).alias("events"), F.sum("value").alias("total_value")) \
+            .write.mode("overwrite").parquet(f"{out}/counts/{folder}")
+
+    stream = counted_rows(file_stream(spark, source, schema, files_per_batch), as_of)
+    return _each_once(stream, "hourly_counts", checkpoint, "event_id", "received_at", available_now, write)
 
 
 def user_daily_activity(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                         as_of: str | dt.datetime | None, lateness_seconds: int = 3 * 86400,
-                        slack_seconds: int = 3600, available_now: bool = True,
-                        purchase: str = PURCHASE) -> StreamingQuery:
+                        available_now: bool = True, purchase: str = PURCHASE,
+                        files_per_batch: int = 1) -> StreamingQuery:
     """Events, purchases and value per user and UTC event date; rows later than
     ``lateness_seconds`` are left out."""
-    stream = counted_rows(file_stream(spark, source, schema), as_of).where(~is_late(lateness_seconds))
-    daily = (
-        stream.withWatermark("event_time", f"{lateness_seconds + slack_seconds} seconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("user_id", F.window("event_time", "1 day").alias("d"))
-        .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("action") == purchase).alias("purchases"),
-             F.sum("value").alias("total_value"))
-        .select("user_id", F.to_date(F.col("d.start")).alias("event_date"), "events", "purchases", "total_value")
-    )
-    return _start(daily, "user_daily_activity", checkpoint, available_now,
-                  lambda w: w.outputMode("update").foreachBatch(_changelog_sink(out)).start())
+
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.groupBy("user_id", F.to_date("event_time").alias("event_date")) \
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("action") == purchase).alias("purchases"),
+                 F.sum("value").alias("total_value")) \
+            .write.mode("overwrite").parquet(f"{out}/{folder}")
+
+    stream = counted_rows(file_stream(spark, source, schema, files_per_batch), as_of).where(~is_late(lateness_seconds))
+    return _each_once(stream, "user_daily_activity", checkpoint, "event_id", "received_at", available_now, write)
 
 
 def recent_purchase_feed(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                          as_of: str | dt.datetime | None, lateness_seconds: int = 3 * 86400,
-                         available_now: bool = True, purchase: str = PURCHASE) -> list[StreamingQuery]:
-    """Land counted purchases (by event date) and keep the latest counted event time,
-    the two inputs of :func:`recent_purchases`."""
-    stream = counted_rows(file_stream(spark, source, schema), as_of).where(~is_late(lateness_seconds))
-    unique = first_of_id(stream, "event_id", "received_at")
-    buys = unique.where(F.col("action") == purchase).select(
-        "event_id", "user_id", "event_time", "value", F.to_date("event_time").alias("event_date")
-    )
-    q_buys = _start(buys, "recent_purchases", f"{checkpoint}/purchases", available_now,
-                    lambda w: w.format("parquet").option("path", f"{out}/purchases")
-                    .partitionBy("event_date").outputMode("append").start())
-    latest = stream.groupBy().agg(F.max("event_time").alias("latest_event_time"))
-    q_latest = _start(latest, "latest_event_time", f"{checkpoint}/latest", available_now,
-                      lambda w: w.outputMode("complete").foreachBatch(
-                          lambda b, i: b.write.mode("overwrite").parquet(f"{out}/latest")).start())
-    return [q_buys, q_latest]
+                         available_now: bool = True, purchase: str = PURCHASE,
+                         files_per_batch: int = 1) -> StreamingQuery:
+    """Land counted purchases (by event date) and the latest counted event time of each
+    batch, the two inputs of :func:`recent_purchases`."""
+
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.where(F.col("action") == purchase).select(
+            "event_id", "user_id", "event_time", "value", F.to_date("event_time").alias("event_date")) \
+            .write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/purchases/{folder}")
+        rows.agg(F.max("event_time").alias("latest_event_time")).write.mode("overwrite").parquet(f"{out}/latest/{folder}")
+
+    stream = counted_rows(file_stream(spark, source, schema, files_per_batch), as_of).where(~is_late(lateness_seconds))
+    return _each_once(stream, "recent_purchases", checkpoint, "event_id", "received_at", available_now, write)
 
 
 def recent_purchases(spark: SparkSession, out: str, window_seconds: int = 7 * 86400) -> DataFrame:
     """Per user: purchases and value in (T - window, T], T the latest counted event time."""
-    latest = spark.read.parquet(f"{out}/latest").first()
-    if latest is None or latest["latest_event_time"] is None:
-        return spark.createDataFrame([], "user_id string, purchases_7d bigint, value_7d double, "
-                                         "last_purchase_time timestamp")
-    t = latest["latest_event_time"]
-    start = t - dt.timedelta(seconds=window_seconds)
-    buys = spark.read.parquet(f"{out}/purchases").where(
+    t = read_batches(spark, f"{out}/latest").agg(F.max("latest_event_time")).first()[0]
+    purchases = spark.read.schema("event_id long, user_id string, event_time timestamp, value double, "
+                                  f"{BATCH_COL} long, event_date date").parquet(f"{out}/purchases")
+    start = t - dt.timedelta(seconds=window_seconds) if t else None
+    buys = purchases.where(
         (F.col("event_date") >= F.lit(start.date())) & (F.col("event_time") > F.lit(start))
         & (F.col("event_time") <= F.lit(t))
-    )
+    ) if t else purchases.limit(0)
     return buys.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("purchases_7d"), F.sum("value").alias("value_7d"),
         F.max("event_time").alias("last_purchase_time"),
@@ -174,17 +172,24 @@ def recent_purchases(spark: SparkSession, out: str, window_seconds: int = 7 * 86
 
 
 def prediction_monitor(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
-                       threshold: float = 0.5, available_now: bool = True) -> StreamingQuery:
+                       threshold: float = 0.5, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Keep the sums behind :func:`monitored_predictions` per run and UTC scoring date."""
+
+    def write(rows: DataFrame, folder: str) -> None:
+        rows.groupBy("run_id", F.to_date("scored_at").alias("scored_date")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("score").isNull()).alias("null_scores"),
+            F.count_if(F.col("label").isNull()).alias("pending"), F.sum("score").alias("score_sum"),
+            F.count("score").alias("scored"), F.count_if(F.col("score") >= threshold).alias("above")) \
+            .write.mode("overwrite").parquet(f"{out}/{folder}")
+
+    return _each_once(file_stream(spark, source, schema, files_per_batch), "prediction_monitor", checkpoint,
+                      "prediction_id", "scored_at", available_now, write)
+
+
+def monitored_predictions(spark: SparkSession, out: str) -> DataFrame:
     """Per run and UTC scoring date: rows, null scores, pending labels, mean score and
-    the share of scores at or above ``threshold``; each prediction id once."""
-    rows = first_of_id(file_stream(spark, source, schema), "prediction_id", "scored_at", "1 day")
-    agg = (
-        rows.groupBy("run_id", F.window("scored_at", "1 day").alias("d"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("score").isNull()).alias("null_scores"),
-             F.count_if(F.col("label").isNull()).alias("pending"), F.avg("score").alias("mean_score"),
-             F.count("score").alias("_scored"), F.count_if(F.col("score") >= threshold).alias("_above"))
-        .select("run_id", F.to_date(F.col("d.start")).alias("scored_date"), "rows", "null_scores", "pending",
-                "mean_score", ratio(F.col("_above"), F.col("_scored")).alias("predicted_share"))
-    )
-    return _start(agg, "prediction_monitor", checkpoint, available_now,
-                  lambda w: w.outputMode("update").foreachBatch(_changelog_sink(out)).start())
+    the share of scores at or above the threshold; each prediction id once."""
+    return read_totals(spark, out, ["run_id", "scored_date"]).select(
+        "run_id", "scored_date", "rows", "null_scores", "pending",
+        ratio(F.col("score_sum"), F.col("scored")).alias("mean_score"),
+        ratio(F.col("above"), F.col("scored")).alias("predicted_share"))

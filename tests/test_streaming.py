@@ -57,28 +57,46 @@ def test_landing_drops_copies_across_restarts(spark, place):
     sink, ckpt = os.path.join(place, "landed"), os.path.join(place, "ckpt")
     schema = spark.createDataFrame([], SCHEMA).schema
     _run(spark, place, lambda src: [jobs.land_events(spark, src, schema, sink, ckpt)])
-    ids = sorted(r.event_id for r in spark.read.parquet(sink).collect())
+    ids = sorted(r.event_id for r in jobs.read_batches(spark, sink).collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7]
 
 
 def test_hourly_counts_and_late_rows(spark, place):
     schema = spark.createDataFrame([], SCHEMA).schema
     out, ckpt = os.path.join(place, "out"), os.path.join(place, "ckpt")
-    _run(spark, place, lambda src: jobs.hourly_action_counts(spark, src, schema, out, ckpt, AS_OF))
+    _run(spark, place, lambda src: [jobs.hourly_action_counts(spark, src, schema, out, ckpt, AS_OF)])
     counts = {(r.window_start, r.action): (r.events, r.total_value)
-              for r in jobs.read_changelog(spark, f"{out}/counts", ["window_start", "action"]).collect()}
+              for r in jobs.read_totals(spark, f"{out}/counts", ["window_start", "action"]).collect()}
     assert counts == {(_t(1), "view"): (1, 5.0), (_t(1, 13), "purchase"): (1, 20.0),
                       (_t(2), "purchase"): (1, 7.0), (_t(3, 1), "view"): (1, 2.0)}
     late = [r.event_id for r in spark.read.parquet(f"{out}/late").collect()]
     assert late == [5]
 
 
+def test_fast_clock_and_disorder_lose_no_rows(spark, place):
+    # Made-up events: one client clock runs two days ahead, and the last row arrives two
+    # hours out of receipt order together with a copy of the first.
+    ahead = (1, "u1", _t(5), "view", 1.0, _t(3, 12, 1), "web", None)
+    batches = [[ahead], [(2, "u2", _t(3, 11), "view", 2.0, _t(3, 12, 2), "web", None)],
+               [(3, "u3", _t(3, 10), "view", 4.0, _t(3, 10, 1), "web", None), ahead]]
+    schema = spark.createDataFrame([], SCHEMA).schema
+    source, out, ckpt = (os.path.join(place, x) for x in ("source", "out", "ckpt"))
+    for i, batch in enumerate(batches):
+        os.makedirs(source, exist_ok=True)
+        _feed(spark, source, batch, i)
+        jobs.hourly_action_counts(spark, os.path.join(source, "*"), schema, out, ckpt, AS_OF).awaitTermination()
+    got = {r.window_start: (r.events, r.total_value) for r in jobs.read_totals(
+        spark, f"{out}/counts", ["window_start", "action"]).collect()}
+    assert got == {_t(5): (1, 1.0), _t(3, 11): (1, 2.0), _t(3, 10): (1, 4.0)}
+    assert jobs.read_batches(spark, f"{out}/late").count() == 0
+
+
 def test_user_daily_activity(spark, place):
     schema = spark.createDataFrame([], SCHEMA).schema
     out, ckpt = os.path.join(place, "out"), os.path.join(place, "ckpt")
     _run(spark, place, lambda src: [jobs.user_daily_activity(spark, src, schema, out, ckpt, AS_OF)])
     got = {(r.user_id, r.event_date): (r.events, r.purchases, r.total_value)
-           for r in jobs.read_changelog(spark, out, ["user_id", "event_date"]).collect()}
+           for r in jobs.read_totals(spark, out, ["user_id", "event_date"]).collect()}
     assert got == {("u1", dt.date(2024, 1, 1)): (2, 1, 25.0), ("u2", dt.date(2024, 1, 2)): (1, 1, 7.0),
                    ("u3", dt.date(2024, 1, 1)): (1, 0, 3.0), ("u1", dt.date(2024, 1, 3)): (1, 0, 2.0)}
 

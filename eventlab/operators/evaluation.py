@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlab.functions.columns import ratio, zero_if_null_ratio
+from eventlab.functions.columns import normalize_text, ratio, zero_if_null_ratio
 from eventlab.operators.cumulative import running_totals
+from eventlab.operators.features import PURCHASE
 
 DEFAULT_THRESHOLD = 0.5
 # Scores are probabilities: running totals slice [0, 1] into equal buckets (no
@@ -374,3 +375,14 @@ def f1_evaluation(scored: DataFrame, group_cols: Sequence[str] = ("run_id",)) ->
     return roc_auc(c, group_cols).select(*group_cols, "roc_auc").join(at, group_cols).select(
         *group_cols, "roc_auc", "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "accuracy"
     )
+
+
+def resolve_outcomes(predictions: DataFrame, events: DataFrame, purchase: str = PURCHASE) -> DataFrame:
+    """Each prediction once; a missing label becomes 1.0 if the scored event was a
+    purchase, else 0.0, and stays missing when the event or its action is unknown."""
+    once = predictions.dropDuplicates(["prediction_id"])
+    outcome = events.where(F.col("action").isNotNull()).dropDuplicates(["event_id"]).select(
+        "event_id", (normalize_text(F.col("action")) == purchase).cast("double").alias("_outcome"))
+    pending = once.where(F.col("label").isNull()).join(outcome, "event_id", "left") \
+        .withColumn("label", F.col("_outcome")).select(predictions.columns)
+    return once.where(F.col("label").isNotNull()).unionByName(pending)

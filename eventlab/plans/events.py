@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.operators import cleaning, features, profile
+from eventlab.operators import cleaning, drift, features, profile, sessions
 from eventlab.session import checkpoint_root, use_job_settings
 from eventlab.sources import tables
 
 # Reference time of the event tables: activity ends at the start of December 2025.
 DATA_AS_OF = "2025-12-01 00:00:00"
+# What the trailing-window features are computed from.
+ACTIVITY_COLUMNS = ("event_id", "user_id", "event_time", "action", "value")
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,11 +28,12 @@ def clean_event_log(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF,
     return cleaning.clean_events(_events(spark, folder), as_of, handle_outliers=handle_outliers)
 
 
-def materialized_clean_log(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
+def materialized_clean_log(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF,
+                           columns: Sequence[str] = ("*",)) -> DataFrame:
     """Clean events computed once and stored in the checkpoint folder, for jobs
     that read them more than once (lineage cut, no repeated dedup shuffle)."""
     checkpoint_root(spark)
-    return clean_event_log(spark, folder, as_of).checkpoint(eager=True)
+    return clean_event_log(spark, folder, as_of).select(*columns).checkpoint(eager=True)
 
 
 def dedup_event_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,12 +77,12 @@ def event_calendar(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) ->
 
 def rolling_week_activity(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
     """Trailing seven-day purchases, value and events for each clean event."""
-    return features.rolling_activity(materialized_clean_log(spark, folder, as_of))
+    return features.rolling_activity(materialized_clean_log(spark, folder, as_of, ACTIVITY_COLUMNS))
 
 
 def prior_activity_features(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
     """Leak-free features from strictly earlier seconds of the same user."""
-    return features.point_in_time_features(materialized_clean_log(spark, folder, as_of))
+    return features.point_in_time_features(materialized_clean_log(spark, folder, as_of, ACTIVITY_COLUMNS))
 
 
 def user_active_days(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
@@ -167,3 +172,14 @@ def input_table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     frames = {name: tables.read_table(spark, folder, name)
               for name in (tables.EVENT_LOG, tables.LANDING_ROWS, tables.PREDICTION_LOG, tables.MODEL_RUNS)}
     return profile.table_shape(frames)
+
+
+def user_visits(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's clean events grouped into visits separated by inactivity."""
+    return sessions.user_sessions(materialized_clean_log(spark, folder, as_of, ACTIVITY_COLUMNS), gap_seconds)
+
+
+def model_input_drift(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
+    """How far each model input of each finished run has moved since its training period."""
+    table = event_feature_table(spark, folder, as_of).checkpoint()
+    return drift.feature_drift(table, tables.model_runs(spark, folder))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlab.operators import calibration
 from eventlab.operators import evaluation as ev
-from eventlab.session import scratch_path, use_job_settings
+from eventlab.session import output_path, use_job_settings
 from eventlab.sources import sinks, tables
 
 
@@ -144,7 +144,7 @@ def write_run_evaluation_tables(spark: SparkSession, folder: str, out: str | Non
     Rewriting a run replaces only that run's partition.  Returns the rows written
     per run and table, read back from what was stored.
     """
-    out = out or scratch_path(spark, "evaluation-tables")
+    out = out or output_path(spark, "evaluation-tables", folder)
     rows = scored_rows(spark, folder)
     written = {
         "class_report": sinks.write_partitioned(
@@ -165,3 +165,26 @@ def write_run_evaluation_tables(spark: SparkSession, folder: str, out: str | Non
     return expected.join(stored, ["run_id", "table_name"], "left").select(
         "run_id", "table_name", F.coalesce(F.col("rows_written"), F.lit(0)).cast("bigint").alias("rows_written")
     )
+
+
+def improved_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which finished runs enter the model registry: those whose best F1 beats every
+    earlier registered run of their trainer, numbered per trainer."""
+    f1 = run_f1_threshold(spark, folder).select("run_id", "f1")
+    runs = tables.model_runs(spark, folder).join(f1, "run_id", "left")
+    in_order = Window.partitionBy("trainer").orderBy("started_at", "run_id")
+    eligible = F.when(F.col("status") == "finished", F.col("f1"))
+    # The best registered F1 so far is the best eligible one: a run that was passed over was no better.
+    best = F.max(eligible).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    registered = F.coalesce(eligible > F.coalesce(best, F.lit(-1.0)), F.lit(False))
+    version = F.count_if(F.col("registered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    return runs.withColumn("registered", registered).withColumn("version", F.when(F.col("registered"), version)) \
+        .select("run_id", "trainer", "f1", "registered", "version")
+
+
+def resolved_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The prediction log with pending labels filled in from the events they scored,
+    written in place of the job's earlier output."""
+    use_job_settings(spark)
+    resolved = ev.resolve_outcomes(tables.prediction_log(spark, folder), tables.event_log(spark, folder))
+    return spark.read.parquet(sinks.write_parquet(resolved, out or output_path(spark, "resolved-predictions", folder)))

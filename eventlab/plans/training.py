@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlab.operators import prepare, sampling, training
 from eventlab.operators.training import GBTSettings
-from eventlab.plans.events import DATA_AS_OF, event_feature_table
+from eventlab.plans.events import DATA_AS_OF, clean_event_log, event_feature_table
 from eventlab.session import checkpoint_root, scratch_path
 from eventlab.sources import tables
 
@@ -20,6 +20,11 @@ def labelled_features(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF)
     return prepare.derive_label(event_feature_table(spark, folder, as_of))
 
 
+def labelled_events(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF) -> DataFrame:
+    """Clean events with the purchase label."""
+    return prepare.derive_label(clean_event_log(spark, folder, as_of))
+
+
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Cut the lineage before iterative use: a reliable checkpoint in the shared folder."""
     checkpoint_root(spark)
@@ -27,8 +32,11 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def event_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """event_id and the purchase label of every feature row."""
-    return labelled_features(spark, folder).select("event_id", "label")
+    """event_id and the purchase label of every feature row.
+
+    Feature rows are the clean events, so the features themselves are not computed.
+    """
+    return labelled_events(spark, folder).select("event_id", "label")
 
 
 def label_class_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +46,7 @@ def label_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's label with its class weight n / n_c."""
-    rows = event_labels(spark, folder)
+    rows = materialize(spark, event_labels(spark, folder))
     return prepare.apply_class_weights(rows, prepare.class_weights(rows)).select("event_id", "label", "class_weight")
 
 
@@ -50,7 +58,7 @@ def random_split(spark: SparkSession, folder: str, test_size: float = TEST_SIZE,
 def stratified_split(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
     """Train/test membership keeping the purchase share in both parts."""
     # Read twice (class counts, then ranks): compute the rows once.
-    rows = materialize(spark, labelled_features(spark, folder).select("event_id", "label", "event_time"))
+    rows = materialize(spark, labelled_events(spark, folder).select("event_id", "label", "event_time"))
     return sampling.split_stratified(rows, "label", test_size, seed).select("event_id", "label", "event_time", "split")
 
 
@@ -73,15 +81,19 @@ def standardized_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
     """Labelled, weighted (before the split), assembled and randomly split rows."""
+    return _timed_training_rows(spark, folder, test_size, seed).drop("event_time")
+
+
+def _timed_training_rows(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
     rows = prepare.assemble_features(labelled_features(spark, folder))
     weighted = prepare.apply_class_weights(rows, prepare.class_weights(rows))
     return sampling.split_random(weighted, test_size, seed).select(
-        "event_id", "label", "class_weight", "features", "split"
+        "event_id", "label", "event_time", "class_weight", "features", "split"
     )
 
 
 def _fit_gbt_on_split(spark: SparkSession, folder: str, settings: GBTSettings):
-    rows = materialize(spark, training_rows(spark, folder))
+    rows = materialize(spark, _timed_training_rows(spark, folder))
     model = training.fit_gbt(rows.where(F.col("split") == "train"), settings)
     return model, rows
 
@@ -95,8 +107,7 @@ def gbt_test_scores(spark: SparkSession, folder: str, settings: GBTSettings = GB
 def scored_events(spark: SparkSession, folder: str, settings: GBTSettings = GBTSettings()) -> DataFrame:
     """Score every feature row with the fitted boosted-tree model."""
     model, rows = _fit_gbt_on_split(spark, folder, settings)
-    times = labelled_features(spark, folder).select("event_id", "event_time")
-    return training.score(model, rows).join(times, "event_id").select("event_id", "label", "event_time", "score")
+    return training.score(model, rows).select("event_id", "label", "event_time", "score")
 
 
 def model_roundtrip(spark: SparkSession, folder: str, settings: GBTSettings = GBTSettings(),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -91,6 +92,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventlab/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, job: str, folder: str) -> str:
+    """The default output of a writing job over an input folder: the same path on every
+    run, so a rerun replaces what the job wrote before."""
+    return f"{checkpoint_root(spark)}/eventlab/{job}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python code."""
     if path.startswith("file:"):

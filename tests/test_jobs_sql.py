@@ -53,6 +53,10 @@ CASES = {
     "event_labels": (tr.event_labels, ["event_id"]),
     "label_class_weights": (tr.label_class_weights, ["label"]),
     "weighted_labels": (tr.weighted_labels, ["event_id"]),
+    "user_visits": (ev.user_visits, ["user_id", "session_start"]),
+    "model_input_drift": (ev.model_input_drift, ["run_id", "feature"]),
+    "improved_runs": (sc.improved_runs, ["run_id"]),
+    "resolved_predictions": (sc.resolved_predictions, ["prediction_id"]),
     "assembled_rows": (tr.assembled_rows, ["event_id"]),
 }
 

@@ -195,7 +195,7 @@ def score_texts(docs: DataFrame, vocabulary_file: str, learn: str, key: str = "d
     base_score (add-one word unigram) and score (the lattice model).  Null and blank texts
     consist of the end mark.  Repeated rows and null keys are scored like any other row.
 
-    The ``frequent`` most common words travel with the tasks; rarer ones, which cannot be
+    About ``frequent`` of the most common words travel with the tasks; rarer ones, which cannot be
     hot keys, are joined, so nothing that grows with the corpus is broadcast.
     """
     rows = docs.select(key, F.col(text).alias("_text"), F.coalesce(F.col(learn), F.lit(False)).alias("_learn"))
@@ -213,7 +213,11 @@ def score_texts(docs: DataFrame, vocabulary_file: str, learn: str, key: str = "d
     solved = counted.mapInArrow(solve, "word string, n long, trained long, score double").select(
         "word", "n", F.log10(F.col("trained") + 1.0).alias("base"), (F.col("trained") > 0).cast("double").alias("known"),
         "score").checkpoint()
-    common = solved.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    # A quantile of the counts marks them; sorting would send candidates of every task to the driver.
+    listed, least = solved.count(), 0
+    if listed > frequent:
+        least = solved.agg(F.percentile_approx("n", 1 - frequent / listed, 100_000)).first()[0]
+    common = solved.where(F.col("n") > least).toPandas()
     common_words = pa.array(common["word"].tolist(), pa.large_string())
     common_values = np.vstack([common[["base", "known", "score"]].to_numpy(float), np.zeros((1, 3))])
 

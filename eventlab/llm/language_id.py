@@ -150,7 +150,7 @@ def train(texts: pa.Array, labels: list[str], hidden: int = 16, steps: int = 800
     weights = {n: (rng.standard_normal(s) * (0.0 if n == "bias" else 0.2)).astype(np.float32) for n, s in shapes.items()}
     model = LanguageModel(languages, weights)
     found, codes, offsets = _letters(texts)
-    label = np.repeat([languages.index(x) for x in labels], np.diff(offsets))
+    label = np.repeat(np.array([languages.index(x) for x in labels], np.int64), np.diff(offsets))
     pairs, counts = np.unique(label * len(found) + codes, return_counts=True)
     language, word = pairs // max(len(found), 1), pairs % max(len(found), 1)
     share = counts / np.maximum(np.bincount(language, counts, len(languages)), 1)[language]

@@ -44,8 +44,10 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", size: str
     rounded, and no document gives more than ``max_epochs`` times its size.
 
     Running sums are kept per source and hash slice, so a source with most of the rows is
-    spread over 1,024 windows.  Null sizes count as 0; repeated rows are separate documents.
+    spread over 1,024 windows.  Null sizes count as 0; repeated rows are separate documents; columns already named like
+    the results are replaced.
     """
+    docs = docs.drop("source_size", "target", "taken")
     name = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     rows = docs.withColumns({"_name": name, size: F.coalesce(F.col(size), F.lit(0)).cast("long"),
                              "_draw": F.xxhash64(F.lit(seed), F.col(key))}) \

@@ -127,7 +127,10 @@ def with_next(docs: DataFrame, key: str, columns: dict[str, str], width: int = 1
         .withColumn("_range", F.expr(f"_key div {width}")).withColumn("_copied", F.lit(False))
     ranges = placed.select("_key", "_range").groupBy("_range").agg(F.min("_key").alias("_key"))
     targets = ranges.join(_previous_keys(ranges.select(F.col("_range").alias("k"))),
-                          F.col("_range") == F.col("k")).select("_key", F.col("before").alias("_target"))
+                          F.col("_range") == F.col("k")).select("_key", F.col("before").alias("_target")).checkpoint()
+    # Few ranges fit into a broadcast, which spares the texts a shuffle; many are joined.
+    if targets.count() <= 200_000:
+        targets = F.broadcast(targets)
     copies = placed.join(targets, "_key").withColumn("_range", F.col("_target")) \
         .withColumn("_copied", F.lit(True)).select(placed.columns)
     order = Window.partitionBy("_range").orderBy("_copied", "_key", F.xxhash64(*columns))

@@ -33,6 +33,13 @@ def split_random(df: DataFrame, test_size: float = 0.2, seed: int = 42, id_col:
     )
 
 
+def at_most(df: DataFrame, rows: int, seed: int = 42, id_col: str = "event_id") -> DataFrame:
+    """All rows, or about ``rows`` of them drawn by a hash of their id if there are more."""
+    n = df.count()
+    # A draw of its own: splits and folds already use the one of the seed itself.
+    return df if n <= rows else df.where(uniform_draw(seed + 1, id_col) < rows / n)
+
+
 # Equal slices of the draw's range used for the running count: the slice table
 # (classes x slices) stays small, and each slice holds 1/65536 of a class.
 RANK_SLICES = 1 << 16

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlab.operators import cleaning, evaluation, features, prepare, profile, sampling, training
-from eventlab.operators.training import GBTSettings
+from eventlab.operators.training import ForestSettings, GBTSettings
 from eventlab.plans.events import DATA_AS_OF
+from eventlab.plans.forest import fit_balanced, rebalance
 from eventlab.session import checkpoint_root, use_job_settings
 from eventlab.sources import drops, sinks
 
 
 def raw_to_model(spark: SparkSession, drops_root: str, out: str, as_of: str = DATA_AS_OF,
-                 settings: GBTSettings = GBTSettings(), test_size: float = 0.2, seed: int = 42,
+                 settings: GBTSettings | ForestSettings = GBTSettings(), test_size: float = 0.2, seed: int = 42,
                  run_id: str = "end-to-end") -> DataFrame:
     """Land the drop files, clean with outlier removal, derive and write features,
-    fit weighted boosted trees, evaluate held-out rows at the Youden threshold and
-    summarise the feature table.  One row with every stage's figures."""
+    fit a model, evaluate held-out rows and summarise the feature table.  One row with
+    every stage's figures.
+
+    The settings decide the trainer: weighted boosted trees judged at the Youden threshold,
+    or a rebalanced forest judged at the best-F1 threshold."""
     use_job_settings(spark)
     checkpoint_root(spark)
     landed, landed_rows = drops.ingest_drop_files(spark, drops_root, f"{out}/landed")
@@ -32,10 +36,13 @@ def raw_to_model(spark: SparkSession, drops_root: str, out: str, as_of: str = DA
     rows = prepare.apply_class_weights(rows, prepare.class_weights(rows))
     rows = sampling.split_random(rows, test_size, seed).checkpoint(eager=True)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    model = training.fit_gbt(train, settings)
+    if isinstance(settings, ForestSettings):
+        model, evaluate = fit_balanced(rebalance(train, seed), settings), evaluation.f1_evaluation
+    else:
+        model, evaluate = training.fit_gbt(train, settings), evaluation.youden_evaluation
     training.save_with_signature(model, test, f"{out}/model")
     scored = training.score(model, test).select("event_id", "label", "score").withColumn("run_id", F.lit(run_id))
-    metrics = evaluation.youden_evaluation(scored)
+    metrics = evaluate(scored)
     counts = rows.agg(
         F.lit(landed_rows).cast("bigint").alias("landed_rows"),
         F.count(F.lit(1)).alias("feature_rows"),

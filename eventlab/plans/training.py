@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,13 +81,15 @@ def standardized_rows(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.standardize(rows).select("event_id", "label", "scaled")
 
 
-def training_rows(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
+def training_rows(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SEED,
+                  inputs: Sequence[str] = prepare.MODEL_FEATURES) -> DataFrame:
     """Labelled, weighted (before the split), assembled and randomly split rows."""
-    return _timed_training_rows(spark, folder, test_size, seed).drop("event_time")
+    return _timed_training_rows(spark, folder, test_size, seed, inputs).drop("event_time")
 
 
-def _timed_training_rows(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    rows = prepare.assemble_features(labelled_features(spark, folder))
+def _timed_training_rows(spark: SparkSession, folder: str, test_size: float = TEST_SIZE, seed: int = SEED,
+                         inputs: Sequence[str] = prepare.MODEL_FEATURES) -> DataFrame:
+    rows = prepare.assemble_features(labelled_features(spark, folder), inputs)
     weighted = prepare.apply_class_weights(rows, prepare.class_weights(rows))
     return sampling.split_random(weighted, test_size, seed).select(
         "event_id", "label", "event_time", "class_weight", "features", "split"
@@ -118,7 +122,7 @@ def model_roundtrip(spark: SparkSession, folder: str, settings: GBTSettings = GB
     test = rows.where(F.col("split") == "test")
     path = training.save_with_signature(model, test, out or scratch_path(spark, "gbt-model"))
     fresh = spark.newSession()
-    reloaded = training.load_model(fresh, path, "gbt")
+    reloaded = training.load_model(fresh, path)
     before = training.score(model, test).select("event_id", F.col("score").alias("score_before"))
     after = training.score(reloaded, test).select("event_id", F.col("score").alias("score_after"))
     return before.join(after, "event_id")
@@ -134,22 +138,7 @@ def retrain_logged_run(spark: SparkSession, folder: str, run_id: str = "run-2025
     run = runs[0]
     if run["trainer"] != "gbt" or run["status"] != "finished":
         raise ValueError(f"run {run_id} is not a finished boosted-tree run")
-    default = GBTSettings()
-
-    def logged(name: str, cast, fallback):
-        value = run[name]
-        return fallback if value is None or (isinstance(value, float) and value != value) else cast(value)
-
-    # Settings the run did not log fall back to the trainer's defaults.
-    settings = GBTSettings(
-        max_iter=logged("max_iter", int, default.max_iter),
-        max_depth=logged("max_depth", int, default.max_depth),
-        step_size=logged("step_size", float, default.step_size),
-        subsampling_rate=logged("subsampling_rate", float, default.subsampling_rate),
-        min_instances_per_node=logged("min_instances_per_node", int, default.min_instances_per_node),
-        min_info_gain=logged("min_info_gain", float, default.min_info_gain),
-        seed=logged("seed", int, default.seed),
-    )
+    settings = training.logged_settings(run, GBTSettings)
     feats = prepare.assemble_features(labelled_features(spark, folder, as_of), list(run["features"]))
     start, cut = F.lit(run["train_from"]), F.lit(run["train_to"])
     train = feats.where((F.col("event_time") >= start) & (F.col("event_time") < cut))

@@ -1,13 +1,13 @@
 """Models, calibration and resampling on small made-up data with a planted signal."""
 
-import math
+import datetime
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from eventlab.operators import calibration, resampling, training, tuning
+from eventlab.operators import calibration, resampling, sampling, training, tuning
 from eventlab.operators.training import ForestSettings, GBTSettings
+from eventlab.plans import forest, runs
 
 
 @pytest.fixture(scope="module")
@@ -72,16 +72,45 @@ def test_smote_rows_lie_between_parents(spark):
     assert 4 not in ids and 5 not in ids
 
 
-def test_gbt_grid_search_marks_one_best(spark, planted):
-    from eventlab.operators import sampling
-
+def test_grid_search_marks_one_best(spark, planted):
     rows = sampling.folds_stratified(planted.where("split = 'train'"), 2, "label", 42)
-    model, table = tuning.tune_gbt(rows, {"maxDepth": [2, 3]}, GBTSettings(max_iter=5), folds=2)
-    got = table.collect()
-    assert len(got) == 2 and sum(r.is_best for r in got) == 1
+    candidates = tuning.grid(GBTSettings(max_iter=5), {"max_depth": [2, 3]})
+    aucs = tuning.cross_validate(rows, candidates, training.fit_gbt, 2)
+    got = tuning.search_table(spark, candidates, aucs, 0.9).collect()
+    assert [r.max_depth for r in got] == [2, 3]
+    assert [r.test_auc for r in got if r.is_best] == [0.9]
+    assert max(got, key=lambda r: r.mean_cv_auc).is_best
     assert all(0.5 < r.mean_cv_auc <= 1.0 for r in got)
-    assert math.isfinite(tuning.auc_of(training.score(model, planted).select("label", "score")))
-    assert planted.where(F.col("label") == 1.0).count() > 0
+
+
+def test_calibrated_forest_saves_and_reloads(spark, planted, tmp_path):
+    train, test = planted.where("split = 'train'"), planted.where("split = 'test'")
+    settings = ForestSettings(num_trees=10, max_depth=4)
+    folded = sampling.folds_stratified(train.drop("class_weight"), 2, "label", 42).checkpoint()
+    members = tuning.calibrated_members(folded, lambda rows: forest.fit_balanced(forest.rebalance(rows), settings), 2)
+    before = {r.event_id: r.score for r in tuning.average_score(members, test).collect()}
+    tuning.save_members(members, test, str(tmp_path))
+    scored = tuning.average_score(tuning.load_members(spark, str(tmp_path), 2), test)
+    assert {r.event_id: r.score for r in scored.collect()} == before
+    assert tuning.auc_of(scored) > 0.85
+    assert all(0.0 <= v <= 1.0 for v in before.values())
+
+
+def test_plan_follows_logged_runs(spark, tmp_path):
+    # Made-up runs: two finished forests with the same settings, one failed with others.
+    schema = ("run_id string, trainer string, status string, started_at timestamp, test_size double, seed long, "
+              "max_depth int, min_instances_per_node int, num_trees int, feature_subset string, cv_folds int, "
+              "features array<string>")
+    day = datetime.datetime
+    spark.createDataFrame([
+        ("a", "forest", "finished", day(2025, 1, 1), 0.2, 1, 10, 5, 200, "0.5", 5, ["value"]),
+        ("b", "forest", "finished", day(2025, 1, 2), 0.3, 2, 10, 5, 200, "0.5", 4, ["value", "hour"]),
+        ("c", "forest", "failed", day(2025, 1, 3), 0.4, 3, 8, None, 100, "sqrt", 3, ["hour"]),
+    ], schema).write.parquet(f"{tmp_path}/model_runs.parquet")
+    plan = runs.logged_plan(spark, str(tmp_path), "forest")
+    assert plan == runs.RunPlan((ForestSettings(200, 10, 5, "0.5", 2), ForestSettings(100, 8, 1, "sqrt", 2)),
+                                ("value", "hour"), 4, 0.3, 2)
+    assert runs.logged_plan(spark, str(tmp_path), "gbt").candidates == (GBTSettings(),)
 
 
 def test_neighbours_match_brute_force(spark):

@@ -144,13 +144,23 @@ def _date(found: str, key: bytes) -> str | None:
     return re.sub(r"\d+", lambda _: next(texts), found)
 
 
+# Characters of an account number, by country.
+_ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+
+
 def _account(found: str, key: bytes) -> str | None:
     def remainder(country: str, check: str, rest: str) -> int:
         return int("".join(str(int(ch, 36)) for ch in rest + country + check)) % 97
 
     plain = found.replace(" ", "")
     country, check, rest = plain[:2], plain[2:4], plain[4:]
-    if remainder(country, check, rest) != 1:
+    if len(plain) != _ACCOUNT_LENGTHS.get(country) or remainder(country, check, rest) != 1:
         return None
     rest = permute_characters(rest, key, "account" + country, _PLAIN)
     new = iter(f"{country}{98 - remainder(country, '00', rest):02d}{rest}")
@@ -183,23 +193,46 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
 }
 
 
-_PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
+_ANY = re.compile("|".join(f"(?:{pattern})" for pattern, _ in KINDS.values()))
+_EACH = [(kind, re.compile(pattern), swap) for kind, (pattern, swap) in KINDS.items()]
 _HINT = re.compile("[0-9@]")
 
 
+def _value_at(line: str, start: int, key: bytes) -> tuple[str, int, str] | None:
+    """Kind, end and pseudonym of the valid value that begins at ``start``, if there is one.
+
+    A pattern may also take words that follow the value, so shorter stretches are tried too.
+    """
+    for kind, pattern, swap in _EACH:
+        match = pattern.match(line, start)
+        while match:
+            new = swap(match.group(), key)
+            if new is not None:
+                return kind, match.end(), new
+            match = pattern.match(line, start, max(line.rfind(" ", start, match.end()), start))
+    return None
+
+
+def _replace_in_line(line: str, key: bytes, kinds: list[str]) -> str:
+    parts, done, at = [], 0, 0
+    while match := _ANY.search(line, at):
+        value = _value_at(line, match.start(), key)
+        if value is None:
+            # Another value may begin inside a stretch that is none itself.
+            at = match.start() + 1
+            continue
+        kind, end, new = value
+        kinds.append(kind)
+        parts += line[done:match.start()], new
+        done = at = end
+    return "".join(parts) + line[done:]
+
+
 def replace_all(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with every validated value replaced, and the kinds found, in order."""
     kinds: list[str] = []
-
-    def swap(match: re.Match) -> str:
-        new = KINDS[match.lastgroup][1](match.group(), key)
-        if new is None:
-            return match.group()
-        kinds.append(match.lastgroup)
-        return new
-
     # No value spans lines and each holds a digit or an at sign, so other lines are passed over.
-    lines = [_PATTERN.sub(swap, line) if _HINT.search(line) else line for line in text.split("\n")]
+    lines = [_replace_in_line(line, key, kinds) if _HINT.search(line) else line for line in text.split("\n")]
     return "\n".join(lines), kinds
 
 

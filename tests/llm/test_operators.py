@@ -108,6 +108,16 @@ def test_pseudonyms_are_permutations_of_valid_values():
     assert pseudonyms.replace_all("4845168114407329", KEY)[0] == card
 
 
+def test_values_are_replaced_beside_other_words_and_numbers():
+    # Made-up account and card numbers with valid check digits.
+    for value, kind in (("BE68 5390 0754 7034", "account"), ("DE89370400440532013000", "account"),
+                        ("4845168114407329", "card"), ("4845 1681 1440 7329", "card")):
+        alone = pseudonyms.replace_all(value, KEY)[0]
+        assert alone != value
+        for before, after in (("", " BIC KREDBEBB"), ("", " 12"), ("", " 2024 AB"), ("AB12 ", ""), ("NO 7 AB12 CD34 ", " X")):
+            assert pseudonyms.replace_all(before + value + after, KEY) == (before + alone + after, [kind])
+
+
 def test_language_model_learns_held_out_texts():
     rng = random.Random(1)
     endings = {"x": ["tion", "ness", "ing"], "y": ["keit", "ung", "lich"]}

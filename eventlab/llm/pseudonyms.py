@@ -25,7 +25,7 @@ _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
 # Texts without a match hold nothing to replace; this pattern is cheap to search for.
-MAYBE = r"[0-9][0-9()./ -]{6,}[0-9]|@|[0-9a-fA-F]{32}|[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11}"
+MAYBE = r"[0-9][0-9()./ -]{5,}[0-9]|@|[0-9a-fA-F]{32}|[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11}"
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:

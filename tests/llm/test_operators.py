@@ -118,6 +118,16 @@ def test_values_are_replaced_beside_other_words_and_numbers():
             assert pseudonyms.replace_all(before + value + after, KEY) == (before + alone + after, [kind])
 
 
+def test_shortest_value_of_each_kind_is_replaced_when_alone(spark):
+    # Made-up values, each as short as its kind can be.
+    values = {"address": "1.1.1.1", "date": "2024-02-29", "card": "4222222222222", "phone": "+12345678", "social": "123-45-6789",
+              "account": "NO9386011117947", "mail": "a@b.de", "secret": "0123456789abcdef" * 2}
+    docs = spark.createDataFrame([(k, f"so {v} it is") for k, v in values.items()], "kind string, text string")
+    rows = pseudonyms.pseudonymise(docs, "test").collect()
+    assert len(rows) == len(pseudonyms.KINDS)
+    assert all(r.pii_kinds == [r.kind] and values[r.kind] not in r.text for r in rows)
+
+
 def test_language_model_learns_held_out_texts():
     rng = random.Random(1)
     endings = {"x": ["tion", "ness", "ing"], "y": ["keit", "ung", "lich"]}

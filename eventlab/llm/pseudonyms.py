@@ -133,14 +133,20 @@ def _date(found: str, key: bytes) -> str | None:
         return None
     if not 0 <= at < _DAYS:
         return None
-    # A month-first date must stay recognisable as one, so its day stays above 12.
+    padded = len(month) == len(day) == 2
+
+    def fits(new: datetime.date) -> bool:
+        """A month-first date must stay recognisable as one, so its day stays above 12.  Beside a
+        single digit, the other number shows whether it is padded, so both keep their size."""
+        return (not month_first or new.day > 12) and (
+            padded or ((new.day > 9) == (int(day) > 9) and (new.month > 9) == (int(month) > 9)))
+
     at = permute(at, _DAYS, key, "date")
-    while month_first and datetime.date.fromordinal(at + _FIRST_DAY).day <= 12:
+    while not fits(new := datetime.date.fromordinal(at + _FIRST_DAY)):
         at = permute(at, _DAYS, key, "date")
-    new = datetime.date.fromordinal(at + _FIRST_DAY)
     order = (new.year, new.month, new.day) if year_first else \
         (new.month, new.day, new.year) if month_first else (new.day, new.month, new.year)
-    texts = iter(f"{n:04d}" if n > 99 else f"{n:02d}" for n in order)
+    texts = iter(f"{n:0{len(old)}d}" for n, old in zip(order, (a, b, c)))
     return re.sub(r"\d+", lambda _: next(texts), found)
 
 
@@ -184,7 +190,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "account": (r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _account),
     "card": (
         r"(?<![\d.+-])(?:\d{13,19}|\d{4}(?P<_c>[ -])\d{4}(?P=_c)\d{4}(?P=_c)\d{1,7}|\d{4}(?P<_x>[ -])\d{6}(?P=_x)\d{5})(?![\d-])", _card),
-    "date": (r"(?<![\d./-])(?:\d{4}(?P<_y>[-/.])\d{2}(?P=_y)\d{2}|\d{2}(?P<_d>[-/.])\d{2}(?P=_d)\d{4})(?![\d/-]|\.\d)", _date),
+    "date": (r"(?<![\d./-])(?:\d{4}(?P<_y>[-/.])\d{1,2}(?P=_y)\d{1,2}|\d{1,2}(?P<_d>[-/.])\d{1,2}(?P=_d)\d{4})(?![\d/-]|\.\d)", _date),
     "address": (r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)", _address),
     "social": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
     "phone": (r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"

@@ -120,7 +120,7 @@ def test_values_are_replaced_beside_other_words_and_numbers():
 
 def test_shortest_value_of_each_kind_is_replaced_when_alone(spark):
     # Made-up values, each as short as its kind can be.
-    values = {"address": "1.1.1.1", "date": "2024-02-29", "card": "4222222222222", "phone": "+12345678", "social": "123-45-6789",
+    values = {"address": "1.1.1.1", "date": "3.7.1985", "card": "4222222222222", "phone": "+12345678", "social": "123-45-6789",
               "account": "NO9386011117947", "mail": "a@b.de", "secret": "0123456789abcdef" * 2}
     docs = spark.createDataFrame([(k, f"so {v} it is") for k, v in values.items()], "kind string, text string")
     rows = pseudonyms.pseudonymise(docs, "test").collect()
@@ -128,6 +128,20 @@ def test_shortest_value_of_each_kind_is_replaced_when_alone(spark):
     assert all(r.pii_kinds == [r.kind] and values[r.kind] not in r.text for r in rows)
 
 
+def test_dates_with_single_digits_keep_their_format():
+    for year in (1985, 2024):
+        for form, texts in {
+            r"[1-9]\.[1-9]\.\d{4}": [f"{d}.{m}.{year}" for d in range(1, 10) for m in range(1, 10)],
+            r"[1-9]\.0[1-9]\.\d{4}": [f"{d}.0{m}.{year}" for d in range(1, 10) for m in range(1, 10)],
+            r"[1-9]/(1[3-9]|2\d|3[01])/\d{4}": [f"{m}/{d}/{year}" for d in range(13, 29) for m in range(1, 10)],
+            r"\d{4}-1[0-2]-[1-9]": [f"{year}-{m}-{d}" for d in range(1, 10) for m in range(10, 13)],
+        }.items():
+            new = [pseudonyms.replace_all(f"on {t}.", KEY) for t in texts]
+            assert all(kinds == ["date"] and re.fullmatch(f"on {form}\\.", text) for text, kinds in new)
+            assert len(set(text for text, _ in new)) == len(texts)
+    assert pseudonyms.replace_all("31.4.2024 30/2/2024", KEY) == ("31.4.2024 30/2/2024", [])
+
+
 def test_language_model_learns_held_out_texts():
     rng = random.Random(1)
     endings = {"x": ["tion", "ness", "ing"], "y": ["keit", "ung", "lich"]}

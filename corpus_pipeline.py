@@ -26,7 +26,8 @@ def _apart(docs: DataFrame, *columns: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject, empty ones included."""
     counted = quality_rules.count_signs(_apart(docs, "lang", "text"))
-    judged = quality_rules.judge(counted, quality_rules.language_references(counted))
+    shapes = counted.select("lang", "n_words", "char_hist", "word_hists").checkpoint()
+    judged = quality_rules.judge(counted, quality_rules.language_references(shapes))
     return judged.where("kept").select("row.*")
 
 

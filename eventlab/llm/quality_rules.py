@@ -1,25 +1,17 @@
 """Quality rules: counts of bad signs and divergence from a language's usual shape.
 
-A document is compared with reference histograms of every language: the shares of
+A document is compared with reference histograms of its language: the shares of
 character classes and the shares of common words.  Ordinary prose lies close to the
-reference of its own language; tables, shouting, symbol noise and word salad do not.
+reference; tables, shouting, symbol noise and word salad do not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlab.llm.text import WORD, whole_text, words
 
-# Ten very frequent words of each language.
-COMMON_WORDS: dict[str, tuple[str, ...]] = {
-    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une"),
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich"),
-    "es": ("de", "la", "que", "el", "en", "y", "a", "los", "del", "se"),
-}
-
 # What is left after removing the matches are the characters of a class.
 CHARACTER_CLASSES: dict[str, str] = {
     "upper": r"[^\p{Lu}]+",
@@ -33,6 +25,23 @@ def _with(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 20,
+                 max_languages: int = 200) -> dict[str, list[str]]:
+    """The most frequent words with a letter of each language, counted over all documents.
+
+    Languages beyond the ``max_languages`` whose top words are the most frequent are left out.
+    """
+    if lang_col not in docs.columns:
+        return {}
+    counts = docs.where(F.col(lang_col).isNotNull()) \
+        .select(F.col(lang_col).alias("lang"), F.explode(words(F.col(text_col))).alias("word")) \
+        .groupBy("lang", F.lower("word").alias("word")).agg(F.count("*").alias("n")).where(F.col("word").rlike(r"\p{L}"))
+    first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = counts.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= per_language) \
+        .groupBy("lang").agg(F.max("n").alias("n"), F.sort_array(F.collect_list("word")).alias("words"))
+    return {r["lang"]: r["words"] for r in top.orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
+
+
 def repeated_window_words(tokens: Column) -> Column:
     """Words lying in a window of five words that occurs twice or more in the text."""
     width = 5
@@ -60,22 +69,35 @@ def repeated_window_words(tokens: Column) -> Column:
         _with(F.transform(tokens, lambda w: F.xxhash64(w)), lambda hashes: _with(windows(hashes), count)))
 
 
-def count_signs(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def _language(frame: DataFrame, lang_col: str) -> Column:
+    return F.col(lang_col) if lang_col in frame.columns else F.lit(None).cast("string")
+
+
+def count_signs(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Add the counts that the rules work on, over whole texts (null counts as empty).
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines``
     (lines with a word that equal an earlier line) and ``n_repeat_words`` as long;
-    ``char_hist`` (characters per class, then all other ones in words) and ``word_hist``
-    (occurrences of each common word, then of all other words).
+    ``char_hist`` (characters per class, then all other ones in words) and ``word_hists``
+    (for the document's language, or for every one if it is null: occurrences of each
+    common word, then of all other words).  Common words are counted first, in a job of
+    their own.
     """
-    vocabulary = sorted({w for ws in COMMON_WORDS.values() for w in ws})
-    spelled = vocabulary + [w.capitalize() for w in vocabulary]
+    common = common_words(docs, text_col, lang_col)
+    spelled = sorted({form for ws in common.values() for w in ws for form in (w, w.capitalize())})
+    languages = F.array(*[F.struct(F.lit(k).alias("lang"), F.array(*map(F.lit, ws)).alias("words")) for k, ws in common.items()])
+    lang = _language(docs, lang_col)
     text = whole_text(F.col(text_col))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
 
-    def per_word(found: Column) -> Column:
-        return _with(F.transform(found, F.lower), lambda c: F.array(
-            *[F.size(c) - F.size(F.array_remove(c, w)) for w in vocabulary], F.size("_words") - F.size(c)))
+    def per_language(found: Column) -> Column:
+        def hist(entry: Column) -> Column:
+            counts = F.transform(entry["words"], lambda w: F.size(found) - F.size(F.array_remove(found, w)))
+            return _with(counts, lambda c: F.concat(c, F.array(
+                F.size("_words") - F.aggregate(c, F.lit(0), lambda a, b: a + b))))
+
+        return F.transform(F.filter(languages, lambda e: lang.isNull() | (e["lang"] == lang)),
+                           lambda e: F.struct(e["lang"].alias("lang"), hist(e).alias("hist")))
 
     counted = docs.withColumn("_words", words(F.col(text_col))).withColumns({
         "n_words": F.size("_words").cast("long"),
@@ -83,7 +105,8 @@ def count_signs(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": repeated_window_words(F.col("_words")),
-        "word_hist": _with(F.filter("_words", lambda w: w.isin(spelled)), per_word),
+        "word_hists": _with(F.transform(F.filter("_words", lambda w: w.isin(spelled)), F.lower), per_language)
+        if common else F.lit(None).cast("array<struct<lang:string,hist:array<int>>>"),
         "_classes": F.array(*[F.length(F.regexp_replace(text, outside, "")) for outside in CHARACTER_CLASSES.values()]),
     })
     rest = F.col("word_chars").cast("int") - F.aggregate("_classes", F.lit(0), lambda a, b: a + b)
@@ -107,42 +130,97 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def language_references(counted: DataFrame, lang_col: str = "lang", min_words: int = 50,
-                        max_languages: int = 200) -> list[Row]:
-    """Median share of every histogram bin per language, over all documents of at least
-    ``min_words`` words: one row (lang, char_hist, word_hist) for each of the
-    ``max_languages`` most frequent languages.  Medians ignore the odd documents."""
-    bins = {"char_hist": len(CHARACTER_CLASSES) + 1,
-            "word_hist": len({w for ws in COMMON_WORDS.values() for w in ws}) + 1}
-    long_enough = counted.where(F.col(lang_col).isNotNull() & (F.col("n_words") >= min_words)) \
-        .select(F.col(lang_col).alias("lang"), *[shares(F.col(h)).alias(h) for h in bins])
-    medians = [F.array(*[F.percentile_approx(F.get(h, F.lit(i)), 0.5, 1000) for i in range(n)]).alias(h)
-               for h, n in bins.items()]
-    return long_enough.groupBy("lang").agg(F.count("*").alias("n"), *medians) \
-        .orderBy(F.desc("n"), "lang").limit(max_languages).collect()
+def _length_class(n_words: Column) -> Column:
+    """0 from 15 words on, 1 from 30, 2 from 60 and so on."""
+    return F.floor(F.log2(F.greatest(n_words, F.lit(15)) / 15)).cast("int")
 
 
-def judge(counted: DataFrame, references: list[Row], min_words: int = 10, repeat_percent: int = 20,
-          guard_words: int = 30, max_char_distance: float = 0.2, max_word_distance: float = 0.4) -> DataFrame:
+_LENGTH_CLASSES = 32
+
+
+def _word_distances(references: list[dict]) -> Column:
+    """Distance to the common-word shares of each language counted in the document, and the
+    limit for texts of its length, as an array of structs."""
+    known = F.map_from_arrays(
+        F.array(*[F.lit(r["lang"]) for r in references]),
+        F.array(*[F.struct(F.array(*map(F.lit, r["word_hist"])).alias("hist"),
+                           F.array(*[F.lit(x).cast("double") for x in r["limits"]]).alias("limits")) for r in references]))
+    return F.transform(
+        F.filter("word_hists", lambda e: F.map_contains_key(known, e["lang"])),
+        lambda e: _with(F.element_at(known, e["lang"]), lambda r: F.struct(
+            jensen_shannon(shares(e["hist"]), r["hist"]).alias("distance"),
+            F.get(r["limits"], _length_class(F.col("n_words"))).alias("limit"))))
+
+
+def language_references(counted: DataFrame, lang_col: str = "lang", min_words: int = 50, max_languages: int = 200,
+                        spread: float = 5.0, min_documents: int = 20) -> list[dict]:
+    """Usual shares of each of the ``max_languages`` most frequent languages, and how far
+    from them its common words may lie.
+
+    ``char_hist`` and ``word_hist`` hold the median share of every bin over all documents
+    of at least ``min_words`` words.  ``limits`` has one distance per length class: the
+    median over all documents of that length plus ``spread`` times the gap between the
+    lower quartile and the median, which odd documents hardly move.  A class of fewer
+    than ``min_documents`` takes the limit of the next shorter one, if there is one.
+    """
+    own = F.coalesce(F.get("word_hists", F.lit(0))["hist"], F.array().cast("array<int>"))
+    rows = counted.where(F.col(lang_col).isNotNull())
+    medians = rows.where(F.col("n_words") >= min_words) \
+        .select(F.col(lang_col).alias("lang"), F.posexplode(F.concat(shares(F.col("char_hist")), shares(own))).alias("bin", "share")) \
+        .groupBy("lang", "bin").agg(F.count("*").alias("n"), F.percentile_approx("share", 0.5, 1000).alias("share")) \
+        .groupBy("lang").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("bin", "share"))).alias("bins")) \
+        .orderBy(F.desc("n"), "lang").limit(max_languages).collect()
+
+    def scaled(values: list[float]) -> list[float]:
+        return [x / (sum(values) or 1.0) for x in values]
+
+    n_classes = len(CHARACTER_CLASSES) + 1
+    references = [{"lang": r["lang"], "char_hist": scaled([b["share"] for b in r["bins"][:n_classes]]),
+                   "word_hist": scaled([b["share"] for b in r["bins"][n_classes:]]),
+                   "limits": [None] * _LENGTH_CLASSES} for r in medians]
+    if not references:
+        return []
+    spreads = rows.select(F.col(lang_col).alias("lang"), _length_class(F.col("n_words")).alias("length"),
+                          F.get(_word_distances(references), F.lit(0))["distance"].alias("distance")) \
+        .where(F.col("distance").isNotNull()).groupBy("lang", "length") \
+        .agg(F.count("*").alias("n"), F.percentile_approx("distance", [0.25, 0.5], 1000).alias("q")) \
+        .where(F.col("n") >= min_documents).collect()
+    limits = {(r["lang"], r["length"]): r["q"][1] + spread * (r["q"][1] - r["q"][0]) for r in spreads}
+    for reference in references:
+        last = None
+        for i in range(_LENGTH_CLASSES):
+            last = reference["limits"][i] = limits.get((reference["lang"], i), last)
+    return references
+
+
+def judge(counted: DataFrame, references: list[dict], min_words: int = 10, repeat_percent: int = 20,
+          guard_words: int = 30, max_char_distance: float = 0.2, max_word_distance: float = 0.4,
+          lang_col: str = "lang") -> DataFrame:
     """Add ``char_distance``, ``word_distance``, ``base_failed`` and ``kept`` to counted rows.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``repeat_percent`` per
     cent of the words lie in repeated five-word windows; null, empty and blank texts fail.
     Other documents are kept unless they hold at least ``guard_words`` words (shorter ones
-    say too little about shares) and their character classes or common words lie further
-    than the limits from every language reference.  Without references all distances are 0.
+    say too little about shares) and their character classes or common words lie too far
+    from the reference of their language.  Character classes may lie ``max_char_distance``
+    away; common words as far as the language's limit for texts of that length, or
+    ``max_word_distance`` where too few texts gave one.  Without a language the nearest
+    reference counts.  A language without a reference takes the nearest one for character
+    classes and 0 as word distance, since other languages' words say nothing about it.
     """
-
-    def nearest(hist: str) -> Column:
-        if not references:
-            return F.lit(0.0)
-        each = [[float(x) for x in r[hist]] for r in references]
-        each = [[x / (sum(e) or 1.0) for x in e] for e in each]
-        return _with(shares(F.col(hist)), lambda p: F.array_min(F.array(*[
-            jensen_shannon(p, F.array(*[F.lit(x) for x in q])) for q in each])))
-
+    if references:
+        shapes = F.array(*[F.struct(F.lit(r["lang"]).alias("lang"), F.array(*map(F.lit, r["char_hist"])).alias("hist"))
+                           for r in references])
+        own = F.filter(shapes, lambda r: r["lang"] == _language(counted, lang_col))
+        char_distance = _with(shares(F.col("char_hist")), lambda p: F.array_min(F.transform(
+            F.when(F.size(own) > 0, own).otherwise(shapes), lambda r: jensen_shannon(p, r["hist"]))))
+        nearest = F.array_min(_word_distances(references))
+    else:
+        char_distance, nearest = F.lit(0.0), F.lit(None).cast("struct<distance:double,limit:double>")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
     odd = (F.col("n_words") >= guard_words) & (
-        (F.col("char_distance") > max_char_distance) | (F.col("word_distance") > max_word_distance))
-    return counted.withColumns({"char_distance": nearest("char_hist"), "word_distance": nearest("word_hist"),
-                                "base_failed": failed}).withColumn("kept", ~F.col("base_failed") & ~odd)
+        (F.col("char_distance") > max_char_distance)
+        | (F.col("word_distance") > F.coalesce(F.col("_nearest")["limit"], F.lit(max_word_distance))))
+    return counted.withColumns({"char_distance": char_distance, "_nearest": nearest, "base_failed": failed}) \
+        .withColumn("word_distance", F.coalesce(F.col("_nearest")["distance"], F.lit(0.0))) \
+        .withColumn("kept", ~F.col("base_failed") & ~odd).drop("_nearest")

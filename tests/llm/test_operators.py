@@ -36,6 +36,23 @@ def test_repeated_windows_match_brute_force(spark):
     assert all(r.n_repeat_words == brute(texts[r.doc_id]) for r in rows)
 
 
+def test_texts_without_common_words_are_rejected_in_any_language(spark):
+    # Made-up languages: half of all words are common ones; the odd texts have none of them.
+    rng = random.Random(3)
+
+    def word():
+        return "".join(rng.choices("abcdeilmnorst", k=rng.randint(2, 7)))
+
+    rows = []
+    for lang in ("xx", "yy"):
+        common = [word() for _ in range(20)]
+        rows += [(lang, i >= 5, " ".join(rng.choice(common) if i >= 5 and rng.random() < 0.5 else word()
+                                         for _ in range(rng.randint(130, 220)))) for i in range(60)]
+    counted = quality_rules.count_signs(spark.createDataFrame(rows, "lang string, good boolean, text string")).checkpoint()
+    judged = quality_rules.judge(counted, quality_rules.language_references(counted)).collect()
+    assert len(judged) == len(rows) and all(r.kept == r.good for r in judged)
+
+
 def test_similarity_join_matches_brute_force(spark):
     base = _texts(12, words=80)
     texts = base + [t + " end" for t in base] + [" ".join(t.split()[:-1]) for t in base] + base[:3]

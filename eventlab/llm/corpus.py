@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.llm import fingerprints, language_id, likelihood, mixing, near_duplicates, packing, pseudonyms, quality_classifier, quality_rules, toxicity
-from eventlab.llm.text import fold, words
+from eventlab.llm import (filter_audit, fingerprints, language_id, likelihood, manifest, mixing, near_duplicates, packing,
+                          pseudonyms, quality_classifier, quality_rules, toxicity, vector_search)
+from eventlab.llm.text import fold, whole_text, words
 from eventlab.session import checkpoint_root, use_job_settings
 from eventlab.sources.tables import read_table
 
@@ -114,3 +115,47 @@ def pseudonymised_documents(spark: SparkSession, folder: str, secret: str = "exa
     """
     docs = _documents(spark, folder, "doc_id", "text")
     return pseudonyms.pseudonymise(docs, secret).withColumn("n_replaced", F.size("pii_kinds").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them.
+
+    A: fewer than 50 words.  B: under 65% distinct words.  C: over 5% capitals A to Z.
+    D: holds one of #$%&*|.  E: a document with a smaller id has the same text.
+    """
+    docs = _documents(spark, folder, "doc_id", "source", "text")
+    text, capitals = whole_text(F.col("text")), F.regexp_replace(whole_text(F.col("text")), "[A-Z]+", "")
+    counted = docs.select("doc_id", "source", F.sha2(text, 256).alias("digest"), words(text).alias("words"),
+                          F.length(text).alias("n_chars"), F.length(capitals).alias("n_others"),
+                          text.rlike("[#$%&*|]").alias("D"))
+    failed = counted.select(
+        "doc_id", "source", "digest", (F.size("words") < 50).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 65 * F.size("words")).alias("B"),
+        (100 * (F.col("n_chars") - F.col("n_others")) > 5 * F.col("n_chars")).alias("C"), "D").checkpoint()
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    marked = filter_audit.mark_repeats(failed, "doc_id", "digest", "E").join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(marked, list("ABCDE"), "source", {
+        "good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1})
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the largest inner products for every hundredth embedding."""
+    use_job_settings(spark)
+    return vector_search.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest, proof and root of every document in a Merkle manifest, checked after tampering.
+
+    About a third of the documents, chosen by their id, are checked with the text's capitals
+    A to Z in lower case; ``verified`` must be false where that changed the text.
+    """
+    docs = _documents(spark, folder, "doc_id", "source", "lang", "n_chars", "text")
+    row = [F.col(c) for c in docs.columns]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaves = docs.select("doc_id", "lang", manifest.leaf_digest(*row).alias("leaf"), F.when(
+        fold(F.col("doc_id"), 3) == 0, manifest.leaf_digest(*row[:-1], lowered)).alias("tampered"))
+    proved = manifest.prove_rows(leaves, "lang", "doc_id", "leaf")
+    folded = manifest.fold(F.coalesce("tampered", "leaf"), F.col("path"))
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -6,6 +6,10 @@ what they are discounted by goes to backoff counts that both classes share, the
 distinct words seen with a stem.  A rare expression thus weighs little in either model,
 while an inflected form that was never seen is judged by its stem.
 
+Both models read every pair of neighbouring words.  The difference of their log-likelihoods per
+word says which one explains the phrase better, and a document is as toxic as its most toxic
+phrase: a few insults count the same in a short text and in a long one.
+
 Counts are numbers of documents, so one document that repeats a word does not teach it.
 """
 
@@ -21,10 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlab.llm.text import pooled_sums, sample_per_class, slices, word_codes
+from eventlab.llm.text import sample_per_class, slices, word_codes
 
 STEM = 5
-DISCOUNT = 0.75
+PHRASE = 2
 # Marks around a word that are not part of it.
 _EDGES = ".,;:!?\"'()[]{}#*$%&|<>-"
 
@@ -35,27 +39,41 @@ def _plain(words: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Log-likelihood ratio beyond the margin, by word and, for unknown words, by stem."""
+    """Log-likelihoods under the ordinary and the toxic model, one row each with two columns:
+    for known words, for new words of known stems, and (a single row) for all others."""
 
     words: pa.Array
-    word_weight: np.ndarray
+    word_logs: np.ndarray
     stems: pa.Array
-    stem_weight: np.ndarray
+    stem_logs: np.ndarray
+    other_logs: np.ndarray
 
-    def weights(self, words: pa.Array) -> np.ndarray:
-        plain = _plain(words)
+    def log_likelihoods(self, plain: pa.Array) -> np.ndarray:
         by_word = pc.index_in(plain, self.words).fill_null(-1).to_numpy(zero_copy_only=False)
         by_stem = pc.index_in(pc.utf8_slice_codeunits(plain, 0, STEM), self.stems).fill_null(-1) \
             .to_numpy(zero_copy_only=False)
-        known = np.append(self.word_weight, 0.0)[by_word]
-        return np.where(by_word >= 0, known, np.append(self.stem_weight, 0.0)[by_stem])
+        # Index -1, the last row, stands for everything that was not found.
+        backed_off = np.vstack([self.stem_logs, self.other_logs])[by_stem]
+        return np.where(by_word[:, None] >= 0, np.vstack([self.word_logs, self.other_logs])[by_word], backed_off)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Mean weight per word of each text; 0 for texts without words."""
+        """The largest difference per word, toxic less ordinary, that any phrase of a text
+        reaches.  Texts shorter than a phrase are filled up with neutral words."""
         found, codes, offsets = word_codes(texts)
-        real = pc.not_equal(found, "").to_numpy(zero_copy_only=False).astype(float)
-        sums = pooled_sums(np.column_stack([self.weights(found) * real, real]), codes, offsets)
-        return sums[:, 0] / np.maximum(sums[:, 1], 1.0)
+        plain = _plain(found)
+        logs = self.log_likelihoods(plain)
+        real = pc.not_equal(plain, "").to_numpy(zero_copy_only=False)[codes]
+        sums = np.concatenate([[0.0], np.cumsum((logs[:, 1] - logs[:, 0])[codes[real]])])
+        bounds = np.concatenate([[0], np.cumsum(real)])[offsets]
+        low, high = bounds[:-1], bounds[1:]
+        out = (sums[high] - sums[low]) / PHRASE
+        long = high - low > PHRASE
+        if long.any():
+            phrases = (sums[PHRASE:] - sums[:-PHRASE]) / PHRASE
+            # Each long text's range of phrases, followed by a range that is thrown away.
+            ranges = np.column_stack([low[long], high[long] - PHRASE + 1]).ravel()
+            out[long] = np.maximum.reduceat(np.append(phrases, -np.inf), ranges)[::2]
+        return out
 
 
 @dataclass(frozen=True)
@@ -90,39 +108,34 @@ def _document_counts(sample: DataFrame) -> DataFrame:
         .where(F.col("word") != "").groupBy("word", "label", "half").agg(F.sum("n").alias("n"))
 
 
-def _lexicon(counts: DataFrame, halves: tuple[int, ...], margin: float) -> Lexicon:
-    """Kneser-Ney log-likelihood ratios above ``margin``, from the counts of some halves."""
+def _lexicon(counts: DataFrame, halves: tuple[int, ...], discount: float) -> Lexicon:
+    """Kneser-Ney log-likelihoods of both classes, from the counts of some halves."""
     words = counts.where(F.col("half").isin(*halves)).groupBy("word").agg(*[
         F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(0)).cast("double").alias(f"n{c}") for c in (0, 1)]) \
         .withColumn("stem", F.substring("word", 1, STEM))
     stems = words.groupBy("stem").agg(
         *[F.sum(f"n{c}").alias(f"s{c}") for c in (0, 1)],
-        *[F.count_if(F.col(f"n{c}") > 0).alias(f"t{c}") for c in (0, 1)], F.count("*").alias("forms"))
-    total = stems.agg(F.sum("s0"), F.sum("s1"), F.count_if(F.col("s0") > 0), F.count_if(F.col("s1") > 0),
+        *[F.sum(F.least(F.col(f"n{c}"), F.lit(discount))).alias(f"left{c}") for c in (0, 1)], F.count("*").alias("forms"))
+    total = stems.agg(*[F.sum(f"s{c}") for c in (0, 1)], *[F.sum(F.least(F.col(f"s{c}"), F.lit(discount))) for c in (0, 1)],
                       F.sum("forms")).first()
+    none = pa.array([], pa.large_string())
     if not total[0] or not total[1]:
-        none = pa.array([], pa.string())
-        return Lexicon(none, np.zeros(0), none, np.zeros(0))
-
-    def stem_log(c: int) -> Column:
-        shared = F.col("forms") / total[4]
-        return F.log(F.greatest(F.col(f"s{c}") - DISCOUNT, F.lit(0.0)) / total[c]
-                     + DISCOUNT * total[2 + c] / total[c] * shared)
+        return Lexicon(none, np.zeros((0, 2)), none, np.zeros((0, 2)), np.zeros((1, 2)))
 
-    def backoff(c: int) -> Column:
-        return F.when(F.col(f"s{c}") > 0, DISCOUNT * F.col(f"t{c}") / F.col(f"s{c}")).otherwise(1.0)
+    def stem_share(c: int) -> Column:
+        own = F.greatest(F.col(f"s{c}") - discount, F.lit(0.0))
+        return (own + total[2 + c] * F.col("forms") / total[4]) / total[c]
 
-    def word_log(c: int) -> Column:
-        own = F.coalesce(F.try_divide(F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0)), F.col(f"s{c}")), F.lit(0.0))
-        return F.log(own * F.col("forms") + backoff(c))
+    def word_share(c: int, own: Column) -> Column:
+        """Share of a word among those of its stem; a class without the stem shares evenly."""
+        return F.when(F.col(f"s{c}") > 0, (own + F.col(f"left{c}") / F.col("forms")) / F.col(f"s{c}")).otherwise(1 / F.col("forms"))
 
-    stems = stems.withColumn("stem_ratio", stem_log(1) - stem_log(0)) \
-        .withColumn("unseen", F.col("stem_ratio") + F.log(backoff(1) / backoff(0)))
-    rated = words.join(stems, "stem").withColumn("ratio", F.col("stem_ratio") + word_log(1) - word_log(0)) \
-        .where((F.col("ratio") > margin) | (F.col("unseen") > margin)).select("word", "ratio").toPandas()
-    by_stem = stems.where(F.col("unseen") > margin).select("stem", "unseen").toPandas()
-    return Lexicon(pa.array(rated["word"].tolist(), pa.large_string()), np.maximum(rated["ratio"].to_numpy(float) - margin, 0),
-                   pa.array(by_stem["stem"].tolist(), pa.large_string()), by_stem["unseen"].to_numpy(float) - margin)
+    by_word = words.join(stems, "stem").select("word", *[
+        F.log(stem_share(c) * word_share(c, F.greatest(F.col(f"n{c}") - discount, F.lit(0.0)))).alias(f"l{c}") for c in (0, 1)]).toPandas()
+    by_stem = stems.select("stem", *[F.log(stem_share(c) * word_share(c, F.lit(0.0))).alias(f"l{c}") for c in (0, 1)]).toPandas()
+    return Lexicon(pa.array(by_word["word"].tolist(), pa.large_string()), by_word[["l0", "l1"]].to_numpy(float),
+                   pa.array(by_stem["stem"].tolist(), pa.large_string()), by_stem[["l0", "l1"]].to_numpy(float),
+                   np.log([[total[2 + c] / total[c] / total[4] for c in (0, 1)]]))
 
 
 def fit_line(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[float, float]:
@@ -139,38 +152,40 @@ def fit_line(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[float
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                 label: str = "toxic", margin: float = 2.0, rows_per_class: int = 6_000) -> ToxicityModel:
+                 label: str = "toxic", discount: float = 3.0, rows_per_class: int = 6_000) -> ToxicityModel:
     """Learn both models and the line that turns evidence into a probability.
 
     ``labels`` holds (key, 0/1).  At most ``rows_per_class`` labelled documents of each
-    class are used, chosen by a hash of their key.  Words whose likelihood ratio stays
-    below ``exp(margin)`` count as neutral.  The line is fitted on evidence that each half
+    class are used, chosen by a hash of their key.  ``discount`` documents of every word and
+    stem go to the shared backoff, so expressions in no more documents than that say nothing
+    by themselves; lower it for small samples.  The line is fitted on evidence that each half
     of the sample gets from the other half's model, then moved to the class shares of all
     labels.  Without both classes every probability is 0.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     shares = {r[0]: r[1] for r in known.groupBy(F.col(label).cast("int")).count().collect()}
     if not shares.get(0) or not shares.get(1):
-        empty = pa.array([], pa.large_string())
-        return ToxicityModel(Lexicon(empty, np.zeros(0), empty, np.zeros(0)), 0.0, -50.0)
+        none = pa.array([], pa.large_string())
+        return ToxicityModel(Lexicon(none, np.zeros((0, 2)), none, np.zeros((0, 2)), np.zeros((1, 2))), 0.0, -50.0)
     picked = sample_per_class(known, key, label, [0, 1], rows_per_class)
     sample = docs.join(picked, key).select(
         F.col(text).alias("text"), F.col(label).cast("int").alias("label"),
         F.pmod(F.xxhash64(F.lit("half"), key), F.lit(2)).alias("half"))
     counts = _document_counts(sample).checkpoint()
-    by_half = [_lexicon(counts, (1 - half,), margin) for half in (0, 1)]
+    by_half = [_lexicon(counts, (1 - half,), discount) for half in (0, 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = np.column_stack([model.evidence(batch.column(0)) for model in by_half])
-            half = np.asarray(batch.column(2)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(both[np.arange(len(half)), half]), batch.column(1)], ["x", "label"])
+            for part in slices(batch, 1_000):
+                both = np.column_stack([model.evidence(part.column(0)) for model in by_half])
+                half = np.asarray(part.column(2)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(both[np.arange(len(half)), half]), part.column(1)], ["x", "label"])
 
     held = sample.mapInArrow(run, "x double, label int").toPandas()
     y = held["label"].to_numpy(float)
     slope, offset = fit_line(held["x"].to_numpy(float), y)
     offset += math.log(shares[1] / shares[0]) - math.log(max(y.sum(), 1) / max((1 - y).sum(), 1))
-    return ToxicityModel(_lexicon(counts, (0, 1), margin), slope, offset)
+    return ToxicityModel(_lexicon(counts, (0, 1), discount), slope, offset)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
@@ -185,7 +200,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [model.probability(part.column(at)) for part in slices(batch, 10_000)]
+            values = [model.probability(part.column(at)) for part in slices(batch, 1_000)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(values or [np.zeros(0)]))],
                                              [f.name for f in schema])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections import ChainMap
 from collections.abc import Iterator
@@ -20,6 +21,12 @@ def binary_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * whole + [1 << bit for bit in range(rest.bit_length() - 1, -1, -1) if rest >> bit & 1]
 
 
+def _is_one_letter(ch: str) -> bool:
+    """Whether a character is a letter and still a single one after the tokenizer's
+    normalisation, which lower-cases it and takes some letters apart."""
+    return ch.isalpha() and (ch.isascii() or len(unicodedata.normalize("NFC", ch).lower()) == 1)
+
+
 class _WordEncoder:
     """Token ids of single words, of which up to ``limit`` are remembered.
 
@@ -59,7 +66,7 @@ class _WordEncoder:
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many each word has."""
-        stems = [w[:-1] if w[-1:] in self._stops and w[-2:-1].isalpha() else w for w in words]
+        stems = [w[:-1] if w[-1:] in self._stops and _is_one_letter(w[-2:-1]) else w for w in words]
         fresh = self._learn([w for w in dict.fromkeys(stems) if w not in self._known])
         found = self._known
         if len(found) + len(fresh) <= self._limit:

@@ -25,9 +25,9 @@ def _apart(docs: DataFrame, *columns: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject, empty ones included."""
-    counted = quality_rules.count_signs(_apart(docs, "lang", "text"))
-    shapes = counted.select("lang", "n_words", "char_hist", "word_hists").checkpoint()
-    judged = quality_rules.judge(counted, quality_rules.language_references(shapes))
+    # Stored once with the rows: references and verdicts both work on the counts.
+    counted = quality_rules.count_signs(_apart(docs, "lang", "text")).drop("text").checkpoint()
+    judged = quality_rules.judge(counted, quality_rules.language_references(counted))
     return judged.where("kept").select("row.*")
 
 
@@ -46,10 +46,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def replace_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal numbers, dates and addresses by pseudonyms of the same format.
 
-    The secret behind them is read from ``spark.eventlab.pseudonym.secret``.
+    The secret behind them is the session's, see :func:`pseudonyms.session_secret`.
     """
-    secret = spark.conf.get("spark.eventlab.pseudonym.secret", "example secret")
-    replaced = pseudonyms.pseudonymise(_apart(docs, "text"), secret)
+    replaced = pseudonyms.pseudonymise(_apart(docs, "text"), pseudonyms.session_secret(spark))
     return replaced.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 

@@ -108,13 +108,14 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_file: str | Non
     return packing.pack(docs, file, with_ids=False)
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, secret: str = "example secret") -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """Every document with its personal numbers, dates and addresses replaced.
 
-    Pass a ``secret`` of your own: whoever knows it can link and reverse the pseudonyms.
+    Whoever knows the ``secret`` can link and reverse the pseudonyms; by default it is the
+    session's.
     """
     docs = _documents(spark, folder, "doc_id", "text")
-    return pseudonyms.pseudonymise(docs, secret).withColumn("n_replaced", F.size("pii_kinds").cast("long"))
+    return pseudonyms.pseudonymise(docs, secret or pseudonyms.session_secret(spark)).withColumn("n_replaced", F.size("pii_kinds").cast("long"))
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:

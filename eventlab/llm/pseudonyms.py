@@ -12,15 +12,18 @@ import datetime
 import hashlib
 import math
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+SECRET_SETTING = "spark.eventlab.pseudonym.secret"
 _ROUNDS = 8
+_LONGEST = 320
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
@@ -52,7 +55,10 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
 
 def permute_characters(text: str, key: bytes, kind: str, alphabets: tuple[str, ...]) -> str:
     """Permute a text as one mixed-radix number: each character stays in its alphabet and
-    characters outside all alphabets stay as they are."""
+    characters outside all alphabets stay as they are.  Texts beyond ``_LONGEST`` characters
+    are permuted in stretches, since such numbers would take too long."""
+    if len(text) > _LONGEST:
+        return "".join(permute_characters(text[i:i + _LONGEST], key, f"{kind}/{i}", alphabets) for i in range(0, len(text), _LONGEST))
     sets = [next((a for a in alphabets if ch in a), "") for ch in text]
     value, size = 0, 1
     for ch, letters in zip(text, sets):
@@ -184,8 +190,7 @@ def _secret(found: str, key: bytes) -> str | None:
     return permute_characters(found, key, "secret", (_DIGITS + "abcdef", _DIGITS + "ABCDEF"))
 
 
-KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
+_PATTERNS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "secret": (r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])", _secret),
     "account": (r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _account),
     "card": (
@@ -199,9 +204,14 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
 }
 
 
-_ANY = re.compile("|".join(f"(?:{pattern})" for pattern, _ in KINDS.values()))
-_EACH = [(kind, re.compile(pattern), swap) for kind, (pattern, swap) in KINDS.items()]
+KINDS = ("mail", *_PATTERNS)
+_ANY = re.compile("|".join(f"(?:{pattern})" for pattern, _ in _PATTERNS.values()))
+_EACH = [(kind, re.compile(pattern), swap) for kind, (pattern, swap) in _PATTERNS.items()]
 _HINT = re.compile("[0-9@]")
+# A mail address is found by its at sign and read backwards from there.
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+_NAME_MARKS = "._%+-"
+_NAME = _DIGITS + _LOWER + _LOWER.upper() + _NAME_MARKS
 
 
 def _value_at(line: str, start: int, key: bytes) -> tuple[str, int, str] | None:
@@ -219,19 +229,39 @@ def _value_at(line: str, start: int, key: bytes) -> tuple[str, int, str] | None:
     return None
 
 
+def _next_mail(line: str, at: int) -> tuple[int, int]:
+    """Start and end of the first mail address from ``at`` on; both past the end if none."""
+    low = at
+    while domain := _DOMAIN.search(line, low):
+        before = line[low:domain.start()]
+        name = before[len(before.rstrip(_NAME)):].lstrip(_NAME_MARKS)
+        if name:
+            return domain.start() - len(name), domain.end()
+        low = domain.end()
+    return len(line) + 1, len(line) + 1
+
+
 def _replace_in_line(line: str, key: bytes, kinds: list[str]) -> str:
     parts, done, at = [], 0, 0
-    while match := _ANY.search(line, at):
-        value = _value_at(line, match.start(), key)
-        if value is None:
+    mail, other = _next_mail(line, 0), _ANY.search(line)
+    while True:
+        if mail[0] < at:
+            mail = _next_mail(line, at)
+        if other and other.start() < at:
+            other = _ANY.search(line, at)
+        if mail[0] <= (other.start() if other else len(line)):
+            start, (kind, end, new) = mail[0], ("mail", mail[1], _mail(line[mail[0]:mail[1]], key))
+        elif other is None:
+            return "".join(parts) + line[done:]
+        elif (value := _value_at(line, other.start(), key)) is None:
             # Another value may begin inside a stretch that is none itself.
-            at = match.start() + 1
+            at = other.start() + 1
             continue
-        kind, end, new = value
+        else:
+            start, (kind, end, new) = other.start(), value
         kinds.append(kind)
-        parts += line[done:match.start()], new
+        parts += line[done:start], new
         done = at = end
-    return "".join(parts) + line[done:]
 
 
 def replace_all(text: str, key: bytes) -> tuple[str, list[str]]:
@@ -242,6 +272,15 @@ def replace_all(text: str, key: bytes) -> tuple[str, list[str]]:
     return "\n".join(lines), kinds
 
 
+def session_secret(spark: SparkSession) -> str:
+    """The secret in ``spark.eventlab.pseudonym.secret``.  A session without one gets a random
+    secret, which is kept nowhere else: its pseudonyms stay linked within the session only,
+    and nobody can reverse them."""
+    if not spark.conf.get(SECRET_SETTING, None):
+        spark.conf.set(SECRET_SETTING, secrets.token_hex(32))
+    return spark.conf.get(SECRET_SETTING)
+
+
 def pseudonymise(docs: DataFrame, secret: str, text: str = "text", kinds: str = "pii_kinds") -> DataFrame:
     """Replace personal values in ``text`` and add the array ``kinds`` of what was replaced.
 

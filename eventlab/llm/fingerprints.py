@@ -41,12 +41,12 @@ def fingerprint(text: Column) -> Column:
     runs = F.regexp_extract_all(whole_text(text), F.lit(_RUN), F.lit(0))
 
     def exact(seed: int) -> Column:
-        return _let(F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(seed))), lambda hashes: F.array(
+        return _let(F.transform(paragraphs, lambda p: F.xxhash64(F.lit(seed), p)), lambda hashes: F.array(
             _sum(hashes, _LOW, lambda h: h.bitwiseAND(F.lit(_LOW))),
             _sum(hashes, _LOW, lambda h: F.shiftrightunsigned(h, 32))))
 
     def lanes(seed: int) -> Column:
-        return _let(F.transform(runs, lambda r: F.xxhash64(r, F.lit(seed))), lambda hashes: F.array(*[
+        return _let(F.transform(runs, lambda r: F.xxhash64(F.lit(seed), r)), lambda hashes: F.array(*[
             _sum(hashes, _ALL, lambda h, s=shift: F.shiftright(h, s).bitwiseAND(F.lit(_ONES)))
             for shift in range(_LANE_BITS)]))
 

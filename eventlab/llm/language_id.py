@@ -10,6 +10,7 @@ Training is backpropagation through time, written in numpy.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -135,14 +136,17 @@ class LanguageModel:
         return total[:, :-1] / np.maximum(total[:, -1:], 1.0)
 
 
-def train(texts: pa.Array, labels: list[str], hidden: int = 16, steps: int = 800, batch: int = 128,
+def train(texts: pa.Array, labels: list[str], hidden: int | None = None, steps: int | None = None, batch: int = 128,
           rate: float = 0.01, seed: int = 11) -> LanguageModel:
     """Fit the network on the words of labelled texts with Adam.
 
     A word is drawn as often as it occurs in texts of a language, every language equally
-    often.  Same texts, same model.
+    often.  Same texts, same model.  Unless given, ``hidden`` units and ``steps`` grow with
+    the number of languages.
     """
     languages = sorted(set(labels))
+    hidden = hidden or max(16, 4 * math.isqrt(len(languages)))
+    steps = steps or max(800, 15 * len(languages))
     rng = np.random.default_rng(seed)
     shapes = {"bias": (len(languages),)}
     for d in _DIRECTIONS:
@@ -180,18 +184,14 @@ def train(texts: pa.Array, labels: list[str], hidden: int = 16, steps: int = 800
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                       rows_per_language: int = 300, max_languages: int = 200, **settings) -> LanguageModel:
-    """Train on about ``rows_per_language`` documents of each of the ``max_languages`` most
-    frequent languages, chosen by a hash of their key.  Rows without text or language are
-    ignored."""
+                       rows_per_language: int = 300, **settings) -> LanguageModel:
+    """Train on about ``rows_per_language`` documents of every language, chosen by a hash of
+    their key.  Rows without text or language are ignored."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = known.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).collect()
-    chance = F.lit(0.0)
-    for name, count in counts:
-        chance = F.when(F.col(lang) == name, rows_per_language / count).otherwise(chance)
+    counts = known.groupBy(lang).agg(F.count("*").alias("_n")).checkpoint()
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
-    sample = known.where(draw < chance).select(key, lang, text) \
-        .limit(2 * rows_per_language * max(len(counts), 1)).toPandas().sort_values(key)
+    sample = known.select(key, lang, text).join(counts, lang).where(draw < rows_per_language / F.col("_n")).select(key, lang, text) \
+        .limit(2 * rows_per_language * max(counts.count(), 1)).toPandas().sort_values(key)
     return train(pa.array(sample[text].tolist(), pa.large_string()), sample[lang].tolist(), **settings)
 
 

@@ -7,6 +7,8 @@ reference; tables, shouting, symbol noise and word salad do not.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +27,14 @@ def _with(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 20,
-                 max_languages: int = 200) -> dict[str, list[str]]:
-    """The most frequent words with a letter of each language, counted over all documents.
+def _constant(value: list | dict, kind: str) -> Column:
+    """A nested value as one constant, however many languages it covers."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
-    Languages beyond the ``max_languages`` whose top words are the most frequent are left out.
-    """
+
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                 per_language: int = 20) -> dict[str, list[str]]:
+    """The most frequent words with a letter of each language, counted over all documents."""
     if lang_col not in docs.columns:
         return {}
     counts = docs.where(F.col(lang_col).isNotNull()) \
@@ -38,8 +42,8 @@ def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         .groupBy("lang", F.lower("word").alias("word")).agg(F.count("*").alias("n")).where(F.col("word").rlike(r"\p{L}"))
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = counts.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= per_language) \
-        .groupBy("lang").agg(F.max("n").alias("n"), F.sort_array(F.collect_list("word")).alias("words"))
-    return {r["lang"]: r["words"] for r in top.orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
+        .groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    return {r["lang"]: r["words"] for r in top.collect()}
 
 
 def repeated_window_words(tokens: Column) -> Column:
@@ -85,7 +89,7 @@ def count_signs(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     """
     common = common_words(docs, text_col, lang_col)
     spelled = sorted({form for ws in common.values() for w in ws for form in (w, w.capitalize())})
-    languages = F.array(*[F.struct(F.lit(k).alias("lang"), F.array(*map(F.lit, ws)).alias("words")) for k, ws in common.items()])
+    languages = _constant([{"lang": k, "words": ws} for k, ws in common.items()], "array<struct<lang:string,words:array<string>>>")
     lang = _language(docs, lang_col)
     text = whole_text(F.col(text_col))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
@@ -141,10 +145,8 @@ _LENGTH_CLASSES = 32
 def _word_distances(references: list[dict]) -> Column:
     """Distance to the common-word shares of each language counted in the document, and the
     limit for texts of its length, as an array of structs."""
-    known = F.map_from_arrays(
-        F.array(*[F.lit(r["lang"]) for r in references]),
-        F.array(*[F.struct(F.array(*map(F.lit, r["word_hist"])).alias("hist"),
-                           F.array(*[F.lit(x).cast("double") for x in r["limits"]]).alias("limits")) for r in references]))
+    known = _constant({r["lang"]: {"hist": r["word_hist"], "limits": r["limits"]} for r in references},
+                      "map<string,struct<hist:array<double>,limits:array<double>>>")
     return F.transform(
         F.filter("word_hists", lambda e: F.map_contains_key(known, e["lang"])),
         lambda e: _with(F.element_at(known, e["lang"]), lambda r: F.struct(
@@ -152,10 +154,9 @@ def _word_distances(references: list[dict]) -> Column:
             F.get(r["limits"], _length_class(F.col("n_words"))).alias("limit"))))
 
 
-def language_references(counted: DataFrame, lang_col: str = "lang", min_words: int = 50, max_languages: int = 200,
+def language_references(counted: DataFrame, lang_col: str = "lang", min_words: int = 50,
                         spread: float = 5.0, min_documents: int = 20) -> list[dict]:
-    """Usual shares of each of the ``max_languages`` most frequent languages, and how far
-    from them its common words may lie.
+    """Usual shares of each language, and how far from them its common words may lie.
 
     ``char_hist`` and ``word_hist`` hold the median share of every bin over all documents
     of at least ``min_words`` words.  ``limits`` has one distance per length class: the
@@ -167,9 +168,8 @@ def language_references(counted: DataFrame, lang_col: str = "lang", min_words: i
     rows = counted.where(F.col(lang_col).isNotNull())
     medians = rows.where(F.col("n_words") >= min_words) \
         .select(F.col(lang_col).alias("lang"), F.posexplode(F.concat(shares(F.col("char_hist")), shares(own))).alias("bin", "share")) \
-        .groupBy("lang", "bin").agg(F.count("*").alias("n"), F.percentile_approx("share", 0.5, 1000).alias("share")) \
-        .groupBy("lang").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("bin", "share"))).alias("bins")) \
-        .orderBy(F.desc("n"), "lang").limit(max_languages).collect()
+        .groupBy("lang", "bin").agg(F.percentile_approx("share", 0.5, 1000).alias("share")) \
+        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("bin", "share"))).alias("bins")).orderBy("lang").collect()
 
     def scaled(values: list[float]) -> list[float]:
         return [x / (sum(values) or 1.0) for x in values]
@@ -209,8 +209,7 @@ def judge(counted: DataFrame, references: list[dict], min_words: int = 10, repea
     classes and 0 as word distance, since other languages' words say nothing about it.
     """
     if references:
-        shapes = F.array(*[F.struct(F.lit(r["lang"]).alias("lang"), F.array(*map(F.lit, r["char_hist"])).alias("hist"))
-                           for r in references])
+        shapes = _constant([{"lang": r["lang"], "hist": r["char_hist"]} for r in references], "array<struct<lang:string,hist:array<double>>>")
         own = F.filter(shapes, lambda r: r["lang"] == _language(counted, lang_col))
         char_distance = _with(shares(F.col("char_hist")), lambda p: F.array_min(F.transform(
             F.when(F.size(own) > 0, own).otherwise(shapes), lambda r: jensen_shannon(p, r["hist"]))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlab.llm.text import words
+from eventlab.llm.text import WORD
 
 _SLICES = 1024
 
@@ -75,9 +75,10 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", size: str
 
 def repeat_texts(mixed: DataFrame, text: str = "text", size: str = "size") -> DataFrame:
     """One row per repetition of a mixed document: whole texts, then the part of a text
-    that a fractional repetition takes (its first words)."""
+    that a fractional repetition takes (its first words, with the white space before them)."""
     copies = F.ceil(F.try_divide(F.col("taken"), F.col(size))).cast("int")
     rows = mixed.where(F.col("taken") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
     left: Column = F.col("taken") - (F.col("_copy") - 1) * F.col(size)
-    part = F.array_join(F.slice(words(F.col(text)), F.lit(1), F.greatest(left, F.lit(1)).cast("int")), " ")
+    pieces = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*+" + WORD), F.lit(0))
+    part = F.array_join(F.slice(pieces, F.lit(1), F.greatest(left, F.lit(1)).cast("int")), "")
     return rows.withColumn(text, F.when(left < F.col(size), part).otherwise(F.col(text))).drop("_copy")

@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import math
+import time
 import random
 import re
 
@@ -182,7 +184,7 @@ def test_classifiers_find_planted_signals(spark):
     texts = _texts(240)
     rows = [(i, t + (" vile" + "abc"[i % 9 // 3] + " brute" if i % 3 == 0 else ""), int(i % 3 == 0)) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, y int")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 160").select("doc_id", F.col("y").alias("toxic")))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 160").select("doc_id", F.col("y").alias("toxic")), discount=0.75)
     held = toxicity.score_toxicity(docs.where("doc_id >= 160"), model).toPandas()
     assert ((held.score >= 0.5) == (held.y == 1)).mean() > 0.95
     noisy = docs.withColumn("text", F.when(F.col("y") == 1, F.upper("text")).otherwise(F.col("text")))
@@ -190,3 +192,80 @@ def test_classifiers_find_planted_signals(spark):
     ensemble = quality_classifier.fit_rules(counted.where("doc_id < 160"), "y")
     held = quality_classifier.score_quality(counted.where("doc_id >= 160"), ensemble).toPandas()
     assert ((held.score >= 0.5) == (held.y == 1)).all()
+
+
+def test_both_toxicity_models_match_plain_counts(spark):
+    # Made-up words; stems are their first five letters.
+    rows = [(0, "vilest vile calm", 1), (1, "vilest, storm", 1), (2, "calm storms storm", 0), (3, "Calm sea", 0), (4, "storm sea", 0)]
+    discount, seen = 0.75, {0: {}, 1: {}}
+    for _, text, label in rows:
+        for w in {w.strip(",").lower() for w in text.split()}:
+            seen[label][w] = seen[label].get(w, 0) + 1
+    forms = {}
+    for w in set(seen[0]) | set(seen[1]):
+        forms.setdefault(w[:5], set()).add(w)
+
+    def plain(word, label):
+        counts, stem, n_forms = seen[label], word[:5], sum(map(len, forms.values()))
+        by_stem = {s: sum(counts.get(w, 0) for w in ws) for s, ws in forms.items()}
+        total, left = sum(by_stem.values()), sum(min(n, discount) for n in by_stem.values())
+        share = (max(by_stem.get(stem, 0) - discount, 0) + left * len(forms.get(stem, "x")) / n_forms) / total
+        if not by_stem.get(stem):
+            return math.log(share / len(forms.get(stem, "x")))
+        kept = sum(min(counts.get(w, 0), discount) for w in forms[stem])
+        return math.log(share * (max(counts.get(word, 0) - discount, 0) + kept / len(forms[stem])) / by_stem[stem])
+
+    counts = toxicity._document_counts(spark.createDataFrame(rows, "id long, text string, label int").withColumn("half", F.lit(0)))
+    lexicon = toxicity._lexicon(counts, (0,), discount)
+    asked = ["vilest", "vile", "calm", "sea", "storm", "storms", "stormy", "unheard"]
+    assert np.allclose(lexicon.log_likelihoods(pa.array(asked, pa.large_string())), [[plain(w, 0), plain(w, 1)] for w in asked])
+    texts = ["calm vilest, sea storm vile !!! calm", " vile ", "", "sea calm storm", None]
+    ratio = [[plain(w.strip(","), 1) - plain(w.strip(","), 0) for w in (t or "").split() if w != "!!!"] for t in texts]
+    size = toxicity.PHRASE
+    best = [max(sum(r[i:i + size]) / size for i in range(max(len(r) - size + 1, 1))) for r in ratio]
+    assert np.allclose(lexicon.evidence(pa.array(texts)), best)
+
+
+def test_more_languages_than_a_few_hundred(spark):
+    # Made-up languages: each spells its words with two letters of its own.
+    rng = random.Random(9)
+    letters = [chr(c) for c in (*range(0x0430, 0x0450), *range(0x05D0, 0x05EB))]
+    pairs = rng.sample([(a, b) for a in letters for b in letters if a < b], 210)
+    word = lambda pair: "".join(pair) * 2 + "".join(rng.choices(pair, k=rng.randint(1, 3)))
+    vocabularies = [[word(pair) for _ in range(30)] for pair in pairs]
+    rows = [(40 * i + j, f"l{i}", " ".join(rng.choices(ws, k=60))) for i, ws in enumerate(vocabularies) for j in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language_id.fit_language_model(docs.where("doc_id % 40 < 3"))
+    found = language_id.identify(docs.where("doc_id % 40 = 3"), model)
+    assert found.where("lang = lang_pred").count() == 210
+    assert len(quality_rules.common_words(docs)) == 210
+    references = quality_rules.language_references(quality_rules.count_signs(docs))
+    assert len(references) == 210
+
+
+def test_marks_after_any_letter_are_tokenised_as_the_tokenizer_does(spark):
+    from tokenizers import Tokenizer
+
+    file = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    rng, letters = random.Random(4), "abzİıßéÉÅक़ख़שׁノ字ªµ1"
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 5))) + rng.choice([".", ",", "", "!", ".,"]) for _ in range(20))
+             for _ in range(100)] + [f"ab{c}{mark} x" for c in letters for mark in ".,"]
+    packed = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).orderBy("doc_id", "start").collect()
+    tokenizer, ids = Tokenizer.from_file(file), {}
+    for r in packed:
+        ids.setdefault(r.doc_id, []).extend(r.ids)
+    assert [ids[i] for i in range(len(texts))] == [tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+
+
+def test_long_lines_are_searched_in_linear_time():
+    # Made-up addresses behind runs such as encoded images leave them.
+    for run in ("x" * 1_000_000 + " ", "x" * 1_000_000 + "/", "x" * 1_000_000, "ab.c" * 250_000 + "@ "):
+        began = time.perf_counter()
+        new, kinds = pseudonyms.replace_all(run + "ann.b@site.org", KEY)
+        assert kinds == ["mail"] and len(new) == len(run) + 14 and not new.endswith("ann.b@site.org")
+        assert time.perf_counter() - began < 5
+
+
+def test_partly_taken_texts_keep_their_line_breaks(spark):
+    mixed = spark.createDataFrame([(1, " one\ntwo\t three\n\nfour five", 5, 8)], "doc_id long, text string, size long, taken long")
+    assert [r.text for r in mixing.repeat_texts(mixed).collect()] == [" one\ntwo\t three\n\nfour five", " one\ntwo\t three"]

@@ -189,9 +189,12 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
     their key.  Rows without text or language are ignored."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = known.groupBy(lang).agg(F.count("*").alias("_n")).checkpoint()
+    # Few languages fit into a broadcast, which spares the texts a shuffle; many are joined.
+    languages = counts.count()
+    counts = F.broadcast(counts) if languages <= 100_000 else counts
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
     sample = known.select(key, lang, text).join(counts, lang).where(draw < rows_per_language / F.col("_n")).select(key, lang, text) \
-        .limit(2 * rows_per_language * max(counts.count(), 1)).toPandas().sort_values(key)
+        .limit(2 * rows_per_language * max(languages, 1)).toPandas().sort_values(key)
     return train(pa.array(sample[text].tolist(), pa.large_string()), sample[lang].tolist(), **settings)
 
 

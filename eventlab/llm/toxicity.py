@@ -130,9 +130,14 @@ def _lexicon(counts: DataFrame, halves: tuple[int, ...], discount: float) -> Lex
         """Share of a word among those of its stem; a class without the stem shares evenly."""
         return F.when(F.col(f"s{c}") > 0, (own + F.col(f"left{c}") / F.col("forms")) / F.col(f"s{c}")).otherwise(1 / F.col("forms"))
 
-    by_word = words.join(stems, "stem").select("word", *[
+    def counted(prefix: str) -> Column:
+        """Whether a count outlasts the discount.  Where none does, both models back off, and
+        their difference is that of a new word or stem, so such rows need not be kept."""
+        return F.greatest(f"{prefix}0", f"{prefix}1") > discount
+
+    by_word = words.where(counted("n")).join(stems, "stem").select("word", *[
         F.log(stem_share(c) * word_share(c, F.greatest(F.col(f"n{c}") - discount, F.lit(0.0)))).alias(f"l{c}") for c in (0, 1)]).toPandas()
-    by_stem = stems.select("stem", *[F.log(stem_share(c) * word_share(c, F.lit(0.0))).alias(f"l{c}") for c in (0, 1)]).toPandas()
+    by_stem = stems.where(counted("s")).select("stem", *[F.log(stem_share(c) * word_share(c, F.lit(0.0))).alias(f"l{c}") for c in (0, 1)]).toPandas()
     return Lexicon(pa.array(by_word["word"].tolist(), pa.large_string()), by_word[["l0", "l1"]].to_numpy(float),
                    pa.array(by_stem["stem"].tolist(), pa.large_string()), by_stem[["l0", "l1"]].to_numpy(float),
                    np.log([[total[2 + c] / total[c] / total[4] for c in (0, 1)]]))

@@ -3,9 +3,10 @@
 import datetime
 import random
 
+import numpy as np
 import pytest
 
-from eventlab.operators import calibration, resampling, sampling, training, tuning
+from eventlab.operators import calibration, neighbors, resampling, sampling, training, tuning
 from eventlab.operators.training import ForestSettings, GBTSettings
 from eventlab.plans import forest, runs
 
@@ -113,25 +114,43 @@ def test_plan_follows_logged_runs(spark, tmp_path):
     assert runs.logged_plan(spark, str(tmp_path), "gbt").candidates == (GBTSettings(),)
 
 
-def test_neighbours_match_brute_force(spark):
-    import numpy as np
-
-    from eventlab.operators import neighbors
-
-    # Made-up points on a coarse lattice (many distance ties) with a repeated vector.
+@pytest.mark.parametrize("cells", [{}, {"cell_rows": 20, "fan_out": 3}])
+def test_neighbours_match_brute_force(spark, cells):
+    # Made-up points on a coarse lattice (many distance ties); one vector is very common.
     rng = np.random.default_rng(3)
-    x = np.round(rng.normal(size=(300, 5)), 1)
-    x[10] = x[11]
-    x[12] = x[11]
+    x = np.round(rng.normal(size=(400, 5)), 1)
+    x[10:120] = x[10]
     rows = [(i, float(i % 3 == 0), [float(v) for v in x[i]]) for i in range(len(x))]
     df = spark.createDataFrame(rows, "event_id long, label double, scaled array<double>")
     d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
     np.fill_diagonal(d, np.inf)
-    nn = {r.event_id: r.neighbor_id for r in neighbors.nearest_neighbor(df).collect()}
+    nn = {r.event_id: r.neighbor_id for r in neighbors.nearest_neighbor(df, **cells).collect()}
     assert all(nn[i] == int(np.flatnonzero(d[i] == d[i].min()).min()) for i in range(len(x)))
     got = {}
-    for r in neighbors.knn(df, 4).collect():
+    for r in neighbors.knn(df, 4, **cells).collect():
         got.setdefault(r.event_id, []).append((r.rank, r.neighbor_id))
     for i in range(len(x)):
-        want = sorted(range(len(x)), key=lambda j: (d[i, j], j))[:4]
-        assert [p for _, p in sorted(got[i])] == want
+        assert [p for _, p in sorted(got[i])] == sorted(range(len(x)), key=lambda j: (d[i, j], j))[:4]
+
+
+def test_large_cells_split_until_they_are_small(spark):
+    # Made-up points: most lie close together, so their cell splits more often than others.
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=(100, 3)), rng.normal(size=(900, 3)) / 1000])
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "_p long, _pv array<double>")
+    placed, levels = neighbors.split_cells(points, cell_rows=30, fan_out=4)
+    sizes = {r["_cell"]: r["count"] for r in placed.groupBy("_cell").count().collect()}
+    assert len(levels) >= 3 and max(sizes.values()) <= 30 and sum(sizes.values()) == 1000
+    same = spark.createDataFrame([(i, [1.0]) for i in range(100)], "_p long, _pv array<double>")
+    assert neighbors.split_cells(same, cell_rows=30)[1] == []
+
+
+def test_tomek_links_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    x, label = rng.normal(size=(200, 2)), rng.integers(0, 2, 200).astype(float)
+    df = spark.createDataFrame([(i, label[i].item(), x[i].tolist()) for i in range(200)], "event_id long, label double, scaled array<double>")
+    d = ((x[:, None] - x[None]) ** 2).sum(-1)
+    np.fill_diagonal(d, np.inf)
+    near = d.argmin(1)
+    links = {(i, label[i], int(near[i])) for i in range(200) if near[near[i]] == i and label[i] != label[near[i]]}
+    assert links and {tuple(r) for r in neighbors.tomek_links(df).collect()} == links

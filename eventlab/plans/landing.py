@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlab.operators import cleaning, validation
 from eventlab.plans.events import DATA_AS_OF, event_feature_table
 from eventlab.session import output_path, use_job_settings
-from eventlab.sources import sinks, tables
+from eventlab.sources import sinks, tables, versioned
 
 logger = logging.getLogger(__name__)
 
@@ -46,8 +46,7 @@ def land_event_log(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def process_events(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF, out: str | None = None) -> DataFrame:
-    """Clean with outlier removal, derive features and write the feature table,
-    replacing any earlier output; return the table as written."""
+    """Clean with outlier removal, derive features and write the feature table as the next
+    version of a versioned table; return the table as written."""
     out = out or output_path(spark, "event-features", folder)
-    sinks.write_parquet(event_feature_table(spark, folder, as_of), out)
-    return spark.read.parquet(out)
+    return versioned.replace(event_feature_table(spark, folder, as_of), out)

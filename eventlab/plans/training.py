@@ -108,6 +108,12 @@ def gbt_test_scores(spark: SparkSession, folder: str, settings: GBTSettings = GB
     return training.score(model, rows.where(F.col("split") == "test")).select("event_id", "label", "score")
 
 
+def save_gbt_model(spark: SparkSession, folder: str, out: str | None = None, settings: GBTSettings = GBTSettings()) -> str:
+    """Fit weighted boosted trees on the training rows and save them; return the model's path."""
+    model, rows = _fit_gbt_on_split(spark, folder, settings)
+    return training.save_with_signature(model, rows.where(F.col("split") == "test"), out or scratch_path(spark, "gbt-model"))
+
+
 def scored_events(spark: SparkSession, folder: str, settings: GBTSettings = GBTSettings()) -> DataFrame:
     """Score every feature row with the fitted boosted-tree model."""
     model, rows = _fit_gbt_on_split(spark, folder, settings)

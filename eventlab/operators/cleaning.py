@@ -181,11 +181,10 @@ def cleaning_audit(
     df: DataFrame,
     as_of: str | dt.datetime | None,
     handle_outliers: bool = True,
-    tie_breakers: Sequence[str] = ("event_id",),
 ) -> DataFrame:
     """Rows each rule removes, counted once at the first rule that drops them.
 
-    One pass: every rule becomes a flag and a single aggregate counts them.
+    One pass: every rule becomes a flag, and two aggregations count rows and distinct keys.
     """
     df = enforce_schema(df)
     bounds = outlier_bounds(fence_rows(df)) if handle_outliers else (float("-inf"), float("inf"))
@@ -197,20 +196,17 @@ def cleaning_audit(
     flagged = flagged.withColumn(
         "_outlier", ~F.col("_missing") & ~F.col("_negative") & ~within_bounds(bounds)
     )
-    survivors = ~F.col("_missing") & ~F.col("_negative") & ~F.col("_outlier")
-    ties = [c for c in tie_breakers if c in df.columns]
-    # Rank survivors among themselves: the flag is part of the window key.
-    flagged = flagged.withColumn("_survivor", survivors)
-    flagged = flagged.withColumn("_rank", dedup_rank(ties, ["_survivor"])).withColumn(
-        "_duplicate", F.col("_survivor") & (F.col("_rank") > 1)
-    )
-    flagged = flagged.withColumn(
-        "_future", survivors & ~F.col("_duplicate") & (F.col("event_time") > as_of_literal(as_of))
-    )
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col(f"_{r}")).alias(r) for r in ("missing", "negative", "outlier", "duplicate", "future")],
-    )
+    survivor = ~F.col("_missing") & ~F.col("_negative") & ~F.col("_outlier")
+    # Of the survivors, one row per key stays; all other rows fall into one group per rule.
+    keys = flagged.withColumn("_survivor", survivor).groupBy(
+        "_missing", "_negative", "_outlier", "_survivor", *[F.when(F.col("_survivor"), F.col(c)).alias(c) for c in DEDUP_KEY]) \
+        .agg(F.count("*").alias("_n"))
+    counts = keys.agg(
+        F.sum("_n").alias("n"),
+        *[F.sum(F.when(F.col(f"_{r}"), F.col("_n")).otherwise(0)).alias(r) for r in ("missing", "negative", "outlier")],
+        F.sum(F.when(F.col("_survivor"), F.col("_n") - 1).otherwise(0)).alias("duplicate"),
+        F.count_if(F.col("_survivor") & (F.col("event_time") > as_of_literal(as_of))).alias("future"),
+    ).na.fill(0)
     rules = ["missing_required", "negative_value", "outlier", "duplicate", "future"]
     cols = ["missing", "negative", "outlier", "duplicate", "future"]
     removed_before = F.lit(0)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventlab.functions.columns import normalize_text, ratio, zero_if_null_ratio
 from eventlab.operators.cumulative import running_totals
 from eventlab.operators.features import PURCHASE
+from eventlab.session import checkpoint_root
 
 DEFAULT_THRESHOLD = 0.5
 # Scores are probabilities: running totals slice [0, 1] into equal buckets (no
@@ -286,12 +287,17 @@ def rolling_windows(daily: DataFrame, group_cols: Sequence[str] = ("run_id",),
 
 def rolling_evaluation(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                        group_cols: Sequence[str] = ("run_id",), days: int = ROLLING_DAYS) -> DataFrame:
-    """Precision, recall, F1 at ``threshold`` and exact AUC over each run of ``days`` observed dates."""
-    windows = rolling_windows(daily_outcomes(scored, group_cols), group_cols, days)
+    """Precision, recall, F1 at ``threshold`` and exact AUC over each run of ``days`` observed dates.
+
+    The rows are read once, into a stored histogram of days and scores that all windows add
+    up from.
+    """
+    checkpoint_root(scored.sparkSession)
+    windows = rolling_windows(daily_outcomes(scored, group_cols).checkpoint(), group_cols, days)
     keys = [*group_cols, "window", "period"]
     hist = windows.groupBy(*keys, "score").agg(
         F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
-    )
+    ).checkpoint()
     at = F.col("score") >= F.lit(threshold)
     counts = hist.groupBy(*keys).agg(
         F.sum(F.when(at, F.col("positives")).otherwise(0)).alias("tp"),

@@ -1,21 +1,26 @@
 """Exact and approximate quantiles of a numeric column.
 
-Exact quantiles never gather the column in one place: rows collapse to a
-histogram of distinct values (partial aggregation first), cumulative counts
-come from the bucketed running totals, and each quantile is one ``min`` over
-the rows whose cumulative count reaches its rank.
+Exact quantiles are found by selection.  Rows collapse to a histogram of distinct values, whose
+range is cut into 64 parts of about as many values each.  The parts' row counts say which part
+holds the wanted rank; only that one is opened, and cut again while it is large.  So values are
+put in order only inside small parts, however many there are.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlab.operators.cumulative import running_totals
+from eventlab.session import checkpoint_root
+
+PARTS = 64
+# Distinct values that are put in order together.
+OPEN_VALUES = 50_000
 
 
 def value_histogram(df: DataFrame, col: str) -> DataFrame:
@@ -23,8 +28,50 @@ def value_histogram(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _cumulative(df: DataFrame, col: str) -> DataFrame:
-    return running_totals(value_histogram(df, col), col, ["n"], with_totals=True)
+def _inside(col: str, low: float | None, high: float | None) -> Column:
+    above = F.lit(True) if low is None else F.col(col) > low
+    return above if high is None else above & (F.col(col) <= high)
+
+
+def values_at(df: DataFrame, col: str, ranks_of: Callable[[int], Sequence[int]],
+              open_values: int = OPEN_VALUES) -> tuple[int, dict[int, float]]:
+    """Number of non-null rows, and the values at some ranks (from 0) of their sorted order.
+
+    ``ranks_of`` gets the number of rows and names the ranks.  Only part boundaries, counts
+    and the values found reach the Spark driver.
+    """
+    checkpoint_root(df.sparkSession)
+    hist = value_histogram(df, col).checkpoint()
+    size, n = hist.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    wanted = sorted(set(ranks_of(n))) if n else []
+    # Parts that hold wanted ranks: (above, up to, rows before, distinct values, ranks).
+    closed, opened = [(None, None, 0, size, wanted)] if wanted else [], []
+    while closed:
+        low, high, before, size, ranks = closed.pop()
+        if size <= open_values:
+            opened.append((low, high, before, ranks))
+            continue
+        rows = hist.where(_inside(col, low, high))
+        cuts = sorted(set(rows.agg(F.percentile_approx(col, [i / PARTS for i in range(1, PARTS)], 100 * PARTS)).first()[0]))
+        part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col(col)))
+        counts = {r[0]: (r[1], r[2]) for r in rows.groupBy(part).agg(F.count("*"), F.sum("n")).collect()}
+        ends = [low, *cuts, high]
+        for i in range(len(cuts) + 1):
+            values, n_rows = counts.get(i, (0, 0))
+            held = ranks[bisect.bisect_left(ranks, before):bisect.bisect_left(ranks, before + n_rows)]
+            if held:
+                closed.append((ends[i], ends[i + 1], before, values, held))
+            before += n_rows
+    found = {}
+    if opened:
+        asked = F.array(*[F.struct(F.lit(i).alias("part"), F.lit(before).alias("before"), F.array(*map(F.lit, ranks)).alias("ranks"),
+                                   _inside(col, low, high).alias("inside")) for i, (low, high, before, ranks) in enumerate(opened)])
+        rows = hist.select(col, "n", F.explode(F.filter(asked, lambda p: p["inside"])).alias("p"))
+        last = F.col("p.before") + F.sum("n").over(Window.partitionBy("p.part").orderBy(col))
+        rows = rows.withColumn("_last", last).select(col, F.explode(F.filter(
+            "p.ranks", lambda r: (r < F.col("_last")) & (r >= F.col("_last") - F.col("n")))).alias("rank"))
+        found = {r["rank"]: r[col] for r in rows.collect()}
+    return n, found
 
 
 def discrete_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
@@ -32,35 +79,29 @@ def discrete_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataF
 
     Columns are named ``q0``, ``q1``... in the order of ``probs``; all null on empty input.
     """
-    cum = _cumulative(df, col)
-    aggs = []
-    for i, p in enumerate(probs):
-        frac = Fraction(p).limit_denominator(1_000_000)
-        reached = F.col("cum_n") * F.lit(frac.denominator) >= F.col("total_n") * F.lit(frac.numerator)
-        aggs.append(F.min(F.when(reached, F.col(col))).alias(f"q{i}"))
-    return cum.agg(*aggs)
+    shares = [Fraction(p).limit_denominator(1_000_000) for p in probs]
+
+    def ranks(n: int) -> list[int]:
+        return [max(math.ceil(n * share), 1) - 1 for share in shares]
+
+    n, found = values_at(df, col, ranks)
+    kind = df.schema[col].dataType.simpleString()
+    return df.sparkSession.createDataFrame([tuple(found.get(r) for r in ranks(n))], ", ".join(f"q{i} {kind}" for i in range(len(probs))))
 
 
 def interpolated_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
     """One row: linearly interpolated quantiles at position p*(n-1) of the sorted values."""
-    cum = _cumulative(df, col)
-    prev = F.col("cum_n") - F.col("n")  # rows strictly below this value
-    aggs = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("total_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs += [
-            F.min(F.when((prev <= lo) & (F.col("cum_n") > lo), F.col(col))).alias(f"_lo{i}"),
-            F.min(F.when((prev <= hi) & (F.col("cum_n") > hi), F.col(col))).alias(f"_hi{i}"),
-            F.first(pos - lo).alias(f"_fr{i}"),
-        ]
-    row = cum.agg(*aggs)
-    return row.select(
-        *[
-            (F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
-            for i in range(len(probs))
-        ]
-    )
+
+    def ranks(n: int) -> list[int]:
+        return [r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))]
+
+    n, found = values_at(df, col, ranks)
+    row = []
+    for p in probs:
+        at = p * (n - 1)
+        low, high = found.get(math.floor(at)), found.get(math.ceil(at))
+        row.append(None if low is None else float(low + (at - math.floor(at)) * (high - low)))
+    return df.sparkSession.createDataFrame([tuple(row)], ", ".join(f"q{i} double" for i in range(len(probs))))
 
 
 def approx_quantiles(

@@ -15,25 +15,29 @@ def _seconds(later: str, earlier: str):
 def user_sessions(events: DataFrame, gap_seconds: int = 1800, purchase: str = PURCHASE) -> DataFrame:
     """One row per visit: an event within ``gap_seconds`` of the one before continues it.
 
-    Gaps are found inside (user, day) windows, to which each user's last event of the
-    earlier days is joined, so an account with a large share of all events spreads over
-    its days.  What remains per user are stretches of a visit, at most one more per day.
+    ``gap_seconds`` is at least 1, so events of the same second belong together; they are
+    added up first.  Gaps are then found inside (user, day) windows of 86,400 rows at most, to
+    which each user's last event of the earlier days is joined, so an account with a large
+    share of all events spreads over its days.  What remains per user are stretches of a visit,
+    at most one more per day.
     """
-    rows = events.select("user_id", "event_time", "action", "value", F.to_date("event_time").alias("_day"))
+    seconds = events.groupBy("user_id", F.to_date("event_time").alias("_day"), F.date_trunc("second", "event_time").alias("_second")).agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.count("*").alias("_n"),
+        F.count_if(F.col("action") == purchase).alias("_p"), F.sum("value").alias("_v"))
     by_user = Window.partitionBy("user_id").orderBy("_day")
-    days = rows.groupBy("user_id", "_day").agg(F.max("event_time").alias("_last")) \
-        .select("user_id", "_day", F.lag("_last").over(by_user).alias("_earlier"))
-    inside = Window.partitionBy("user_id", "_day").orderBy("event_time")
-    before = F.coalesce(F.lag("event_time").over(inside), F.col("_earlier"))
-    rows = rows.join(days, ["user_id", "_day"]).withColumn("_before", before)
+    days = seconds.groupBy("user_id", "_day").agg(F.max("_last").alias("_day_end")) \
+        .select("user_id", "_day", F.lag("_day_end").over(by_user).alias("_earlier"))
+    inside = Window.partitionBy("user_id", "_day").orderBy("_second")
+    before = F.coalesce(F.lag("_last").over(inside), F.col("_earlier"))
+    rows = seconds.join(days, ["user_id", "_day"]).withColumn("_before", before)
     opens = F.col("_before").isNull() | (
-        F.unix_micros("event_time") - F.unix_micros("_before") > gap_seconds * 1_000_000)
+        F.unix_micros("_first") - F.unix_micros("_before") > gap_seconds * 1_000_000)
     so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
-    stretches = rows.withColumn("_opened", F.when(opens, F.col("event_time"))) \
+    stretches = rows.withColumn("_opened", F.when(opens, F.col("_first"))) \
         .withColumn("_start", F.last("_opened", ignorenulls=True).over(so_far)) \
         .groupBy("user_id", "_day", "_start").agg(
-            F.min("event_time").alias("_from"), F.max("event_time").alias("session_end"), F.count("*").alias("events"),
-            F.count_if(F.col("action") == purchase).alias("purchases"), F.sum("value").alias("total_value"))
+            F.min("_first").alias("_from"), F.max("_last").alias("session_end"), F.sum("_n").alias("events"),
+            F.sum("_p").alias("purchases"), F.sum("_v").alias("total_value"))
     # A stretch without a start of its own continues the visit that the day began with.
     in_order = Window.partitionBy("user_id").orderBy("_from")
     visits = stretches.withColumn("session_start", F.last("_start", ignorenulls=True).over(

@@ -114,6 +114,23 @@ def test_plan_follows_logged_runs(spark, tmp_path):
     assert runs.logged_plan(spark, str(tmp_path), "gbt").candidates == (GBTSettings(),)
 
 
+def test_isotonic_fit_over_many_tasks_matches_one_fit(spark):
+    # Made-up scores, sorted over many small tasks; one group is null.
+    rnd = random.Random(7)
+    rows = [(rnd.choice(["a", None]), rnd.random() ** 3) for _ in range(3000)]
+    rows = [(g, s, float(rnd.random() < s)) for g, s in rows]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    fit = calibration.isotonic_by_score(spark.createDataFrame(rows, "run_id string, score double, label double")).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(fit) == 3000
+    for group in ("a", None):
+        found = sorted((r.score, r.calibrated) for r in fit if r.run_id == group)
+        labels = np.array([y for _, y in sorted((s, y) for g, s, y in rows if g == group)])
+        assert np.allclose([c for _, c in found], calibration.pool_adjacent_violators(labels, np.ones(len(labels))))
+
+
 @pytest.mark.parametrize("cells", [{}, {"cell_rows": 20, "fan_out": 3}])
 def test_neighbours_match_brute_force(spark, cells):
     # Made-up points on a coarse lattice (many distance ties); one vector is very common.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.operators import cleaning, drift, features, profile, sessions
+from eventlab.operators import cleaning, drift, features, forecast, profile, sessions
 from eventlab.session import checkpoint_root, use_job_settings
 from eventlab.sources import tables
 
@@ -183,3 +183,8 @@ def model_input_drift(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF)
     """How far each model input of each finished run has moved since its training period."""
     table = event_feature_table(spark, folder, as_of).checkpoint()
     return drift.feature_drift(table, tables.model_runs(spark, folder))
+
+
+def revenue_forecast(spark: SparkSession, folder: str, as_of: str = DATA_AS_OF, cutoff: str = "2025-11-01 00:00:00") -> DataFrame:
+    """What each known user was expected to spend in the 30 days from ``cutoff``, and did."""
+    return forecast.forecast_user_revenue(materialized_clean_log(spark, folder, as_of, ACTIVITY_COLUMNS), cutoff)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlab.operators import prepare, sampling, training
+from eventlab.operators import evaluation, features, prepare, sampling, training
 from eventlab.operators.training import GBTSettings
-from eventlab.plans.events import DATA_AS_OF, clean_event_log, event_feature_table
+from eventlab.plans.events import ACTIVITY_COLUMNS, DATA_AS_OF, clean_event_log, event_feature_table, materialized_clean_log
 from eventlab.session import checkpoint_root, scratch_path
 from eventlab.sources import tables
 
+logger = logging.getLogger(__name__)
+
 TEST_SIZE = 0.2
 SEED = 42
 
@@ -152,3 +155,43 @@ def retrain_logged_run(spark: SparkSession, folder: str, run_id: str = "run-2025
     model = training.fit_gbt(train, settings)
     later = feats.where(F.col("event_time") >= cut)
     return training.score(model, later).select("event_id", "label", "score")
+
+
+# What was known of a user before an event, besides the event's own value and time.
+PRIOR_INPUTS = ["prior_events", "prior_purchases", "prior_value", "prior_purchase_ratio", "rolling_purchase_7d", "rolling_value_7d",
+                "rolling_events_7d", "recency_seconds"]
+TIME_INPUTS = ["hour", "day_of_week", "day_of_month", "week_of_year", "month", "is_weekend"]
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str, months: Sequence[str] = ("2025-10-01", "2025-11-01"),
+                          as_of: str = DATA_AS_OF, settings: GBTSettings = GBTSettings(max_iter=20, max_depth=5)) -> DataFrame:
+    """For each month, fit boosted trees on all events before it and score the month's events.
+
+    Inputs are the event's value and time and what the user had done in earlier seconds, so no
+    score depends on the event's own action or on later events.  Each month's ROC AUC is logged.
+    A month without both classes before it gets the earlier share of purchases as score.
+    """
+    clean = materialized_clean_log(spark, folder, as_of, ACTIVITY_COLUMNS)
+    known = features.point_in_time_features(clean).drop("user_id")
+    rows = prepare.derive_label(features.add_calendar(clean)).join(known, "event_id")
+    # A user's first event has no earlier one: ratios count as 0, the time since as negative.
+    rows = rows.na.fill(-1, ["recency_seconds"]).na.fill(0, PRIOR_INPUTS)
+    rows = prepare.assemble_features(rows, ["value", *TIME_INPUTS, *PRIOR_INPUTS]).select("event_id", "event_time", "label", "features")
+    rows = materialize(spark, rows)
+    scored = None
+    for month in months:
+        start = F.lit(month).cast("timestamp")
+        earlier = rows.where(F.col("event_time") < start)
+        tested = rows.where((F.col("event_time") >= start) & (F.col("event_time") < start + F.expr("INTERVAL 1 MONTH")))
+        weights = materialize(spark, prepare.class_weights(earlier))
+        if weights.count() == 2:
+            part = training.score(training.fit_gbt(prepare.apply_class_weights(earlier, weights), settings), tested)
+        else:
+            share = earlier.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+            part = tested.withColumn("score", F.lit(share))
+        part = part.select("event_id", F.lit(month).cast("date").alias("month"), "label", "score")
+        scored = part if scored is None else scored.unionByName(part)
+    scored = materialize(spark, scored)
+    for row in evaluation.roc_auc(evaluation.curve(evaluation.score_histogram(scored, ["month"]), ["month"]), ["month"]).collect():
+        logger.info("month %s: ROC AUC %s", row["month"], row["roc_auc"])
+    return scored

@@ -8,7 +8,8 @@ import uuid
 import pytest
 
 from eventlab.streaming import files as file_streams
-from eventlab.streaming import jobs
+from eventlab.operators.training import GBTSettings
+from eventlab.streaming import jobs, scoring
 
 SCHEMA = ("event_id long, user_id string, event_time timestamp, action string, value double, "
           "received_at timestamp, device string, referrer string")
@@ -116,3 +117,35 @@ def test_drop_files_landed_once(spark, tmp_path):
     assert rows == [("landing/a.csv", "u1", dt.datetime(2024, 1, 1, 10), 5.0, None),
                     ("landing/a.csv", "u2", None, 1.0, None),
                     ("landing/b.csv", "u3", dt.datetime(2024, 1, 2, 10), None, "web")]
+
+
+def test_arrivals_are_scored_from_earlier_ones(spark, place, monkeypatch):
+    sink, ckpt, go_live = os.path.join(place, "scored"), os.path.join(place, "ckpt"), "2024-01-02 00:00:00"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    # Made-up history with both classes and an infinite value.
+    past = spark.createDataFrame([(100 + i, f"u{i % 4}", _t(1, i % 24), "purchase" if i % 3 else "view", float(i) if i else float("inf"),
+                                   _t(1, i % 24), "web", None) for i in range(40)], SCHEMA)
+    model = scoring.fit_arrival_model(past, go_live, AS_OF, os.path.join(place, "model"), GBTSettings(max_iter=2, max_depth=2))
+    _run(spark, place, lambda src: [scoring.score_arrivals(spark, src, schema, model, sink, ckpt, AS_OF, go_live)])
+    # The counts before the go-live date are history; copies and rows without an action don't count.
+    rows = {r.event_id: r for r in jobs.read_batches(spark, f"{sink}/scores").collect()}
+    assert {i: (r.user_id, r.prior_events, r.prior_purchases) for i, r in rows.items()} == {
+        4: ("u2", 0, 0), 5: ("u3", 0, 0), 7: ("u1", 2, 1)}
+    assert all(0 <= r.score <= 1 for r in rows.values())
+
+
+def test_a_batch_that_runs_again_finds_the_same_history(spark, place, monkeypatch):
+    handlers = []
+    monkeypatch.setattr(scoring, "_each_once", lambda *args: handlers.append(args[-1]))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    past = spark.createDataFrame([(i, "u1", _t(1), "purchase" if i % 2 else "view", 1.0, _t(1), "web", None) for i in range(10)], SCHEMA)
+    model = scoring.fit_arrival_model(past, "2024-01-02 00:00:00", AS_OF, os.path.join(place, "model"), GBTSettings(max_iter=1, max_depth=1))
+    os.makedirs(os.path.join(place, "source"))
+    scoring.score_arrivals(spark, os.path.join(place, "source"), schema, model, os.path.join(place, "out"), "", AS_OF, "2024-01-01 00:00:00")
+    batches = [spark.createDataFrame([(10 * b + i, "u1", _t(2 + b), "purchase", 1.0, _t(2 + b, 12, i), "web", None) for i in range(3)], SCHEMA)
+               for b in range(3)]
+    for b in (0, 1, 1, 2, 2):
+        handlers[0](batches[b], f"_batch_id={b}")
+    rows = jobs.read_batches(spark, os.path.join(place, "out", "scores")).collect()
+    assert sorted((r.event_id, r.prior_events, r.prior_purchases) for r in rows) == [
+        (10 * b + i, 3 * b + i, 3 * b + i) for b in range(3) for i in range(3)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlab.operators import calibration
 from eventlab.operators import evaluation as ev
 from eventlab.session import output_path, use_job_settings
-from eventlab.sources import sinks, tables
+from eventlab.sources import sinks, tables, versioned
 
 
 def _predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +184,7 @@ def improved_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolved_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The prediction log with pending labels filled in from the events they scored,
-    written in place of the job's earlier output."""
+    written as the next version of the job's output."""
     use_job_settings(spark)
     resolved = ev.resolve_outcomes(tables.prediction_log(spark, folder), tables.event_log(spark, folder))
-    return spark.read.parquet(sinks.write_parquet(resolved, out or output_path(spark, "resolved-predictions", folder)))
+    return versioned.replace(resolved, out or output_path(spark, "resolved-predictions", folder))

@@ -150,6 +150,21 @@ def test_neighbours_match_brute_force(spark, cells):
         assert [p for _, p in sorted(got[i])] == sorted(range(len(x)), key=lambda j: (d[i, j], j))[:4]
 
 
+def test_near_neighbours_are_mostly_the_nearest(spark):
+    # Made-up points in as many dimensions as the model has inputs, half of them clustered.
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(size=(1500, 18)) * np.linspace(0.1, 1.5, 18), rng.normal(size=(1500, 18)) * 0.2 + 3])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "event_id long, scaled array<double>")
+    d = ((x[:, None] - x[None]) ** 2).sum(-1)
+    np.fill_diagonal(d, np.inf)
+    nearest = np.argsort(d, axis=1)[:, :5]
+    found = [(r.event_id, r.neighbor_id) for r in neighbors.knn(df, 5, cell_rows=300, fan_out=16, beam=resampling.SEARCH_BEAM).collect()]
+    assert len(found) == 15000
+    recall = np.mean([p in nearest[i] for i, p in found])
+    print("recall", recall)
+    assert recall >= 0.9
+
+
 def test_large_cells_split_until_they_are_small(spark):
     # Made-up points: most lie close together, so their cell splits more often than others.
     rng = np.random.default_rng(8)

@@ -159,14 +159,16 @@ def _links(grams: list[np.ndarray], weights: np.ndarray, left: int, threshold: f
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.8,
-                      recall: float = 0.999, rows: int = 6, block: int = 1_500) -> DataFrame:
+                      recall: float = 0.999, rows: int = 6, block: int = 1_500,
+                      block_grams: int = 2_000_000) -> DataFrame:
     """Group documents by Jaccard similarity of at least ``threshold`` on word n-grams.
 
     Returns, for every document, ``class_id`` (smallest key it is connected to through
     similar pairs, its own if there is none) and ``n_links`` (number of other documents similar
     to it, copies included).  ``recall`` is the chance that a pair right at the threshold is
     found.  Keys are integers; every row with a key is returned, rows that share one count
-    as connected, and rows with a null key are left out.  Null, empty and blank texts have
+    as connected, and rows with a null key are left out.  Candidates are compared in blocks of
+    about ``block`` texts or ``block_grams`` n-grams, whichever are fewer texts.  Null, empty and blank texts have
     no n-grams and are similar to nothing.
     """
     bands = bands_for(threshold, recall, rows)
@@ -182,10 +184,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .where(F.col("low") < F.col("high"))
     edges = placed.join(buckets, ["band", "hash"]).select(F.col("first").alias("a"), F.col("low").alias("b"))
     candidates = connected_components(edges)
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed_in = candidates.join(sizes, "component") \
+    sized = candidates.join(classes.select(F.col("first").alias("node"), "size", "sum1", "copies"), "node")
+    sizes = sized.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / block, F.sum("size") / block_grams)).cast("int").alias("blocks"))
+    placed_in = sized.join(sizes, "component") \
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    members = placed_in.join(classes.select(F.col("first").alias("node"), "size", "sum1", "copies"), "node") \
+    members = placed_in \
         .join(keyed.withColumnRenamed("id", "node"), "node") \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})

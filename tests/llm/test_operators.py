@@ -269,3 +269,19 @@ def test_long_lines_are_searched_in_linear_time():
 def test_partly_taken_texts_keep_their_line_breaks(spark):
     mixed = spark.createDataFrame([(1, " one\ntwo\t three\n\nfour five", 5, 8)], "doc_id long, text string, size long, taken long")
     assert [r.text for r in mixing.repeat_texts(mixed).collect()] == [" one\ntwo\t three\n\nfour five", " one\ntwo\t three"]
+
+
+def test_blocks_of_long_texts_lose_no_link(spark):
+    # Made-up near copies; blocks hold few n-grams, so every group is compared in many of them.
+    rng = random.Random(12)
+    base = [[rng.choice("abcdefgh") * rng.randint(1, 9) for _ in range(300)] for _ in range(4)]
+    texts = []
+    for words in base:
+        for _ in range(12):
+            copy = list(words)
+            copy[rng.randrange(300)] = "zz"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {tuple(r) for r in near_duplicates.similar_documents(docs).collect()}
+    split = {tuple(r) for r in near_duplicates.similar_documents(docs, block_grams=900).collect()}
+    assert whole == split == {(i, 12 * (i // 12), 11) for i in range(48)}

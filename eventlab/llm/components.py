@@ -2,9 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SLICES = 1_024
+
+
+def with_group_values(rows: DataFrame, group: str, member: str,
+                      **values: tuple[Column, Callable[[Column], Column]]) -> DataFrame:
+    """Add aggregates over each group to its rows, without a task that holds a whole group.
+
+    Every value is a pair: the aggregate of some of the rows, and how such partial results are
+    combined, as in ``n=(F.count("*"), F.sum)``.  Groups are dealt by ``member`` into up to
+    ``SLICES`` slices, which exchange one row each.  Rows with a null group are left out.
+    """
+    rows = rows.withColumn("_slice", F.pmod(F.xxhash64(member), F.lit(SLICES)))
+    whole = Window.partitionBy(group)
+    slices = rows.groupBy(group, "_slice").agg(*[part.alias(name) for name, (part, _) in values.items()]) \
+        .withColumns({name: combine(F.col(name)).over(whole) for name, (_, combine) in values.items()})
+    return rows.join(slices, [group, "_slice"]).drop("_slice")
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Label every node of ``edges`` (a, b) with the smallest node it is connected to.
@@ -22,13 +41,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         around = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
         if large:
             around = around.unionByName(links.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        least = around.groupBy("u").agg(F.min("v").alias("low")).withColumn("low", F.least("low", "u"))
-        moved = around.join(least, "u")
+        moved = with_group_values(around, "u", "v", low=(F.min("v"), F.min)).withColumn("low", F.least("low", "u"))
         if large:
             out = moved.where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("low").alias("b"))
         else:
-            out = moved.select(F.col("v").alias("a"), F.col("low").alias("b")) \
-                .unionByName(least.select(F.col("u").alias("a"), F.col("low").alias("b")))
+            out = moved.select(F.explode(F.array("v", "u")).alias("a"), F.col("low").alias("b"))
         return out.where(F.col("a") != F.col("b")).distinct()
 
     links = edges.where(F.col("a") != F.col("b")).select(

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlab.llm.components import connected_components
+from eventlab.llm.components import connected_components, with_group_values
 from eventlab.llm.text import slices, word_codes
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -179,15 +179,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.min_by(F.struct("id", "bands"), "id").alias("r"), F.count("*").alias("copies")) \
         .select(*same_set, "copies", F.col("r.id").alias("first"), F.col("r.bands").alias("bands")).checkpoint()
 
+    # Buckets of two or more are few.  Stored first, they leave Spark free to split a hot one in the join.
     placed = classes.select("first", F.posexplode("bands").alias("band", "hash"))
     buckets = placed.groupBy("band", "hash").agg(F.min("first").alias("low"), F.max("first").alias("high")) \
-        .where(F.col("low") < F.col("high"))
+        .where(F.col("low") < F.col("high")).checkpoint()
     edges = placed.join(buckets, ["band", "hash"]).select(F.col("first").alias("a"), F.col("low").alias("b"))
     candidates = connected_components(edges)
     sized = candidates.join(classes.select(F.col("first").alias("node"), "size", "sum1", "copies"), "node")
-    sizes = sized.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / block, F.sum("size") / block_grams)).cast("int").alias("blocks"))
-    placed_in = sized.join(sizes, "component") \
+    placed_in = with_group_values(sized, "component", "node", texts=(F.count("*"), F.sum), grams=(F.sum("size"), F.sum)) \
+        .withColumn("blocks", F.ceil(F.greatest(F.col("texts") / block, F.col("grams") / block_grams)).cast("int")) \
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     members = placed_in \
         .join(keyed.withColumnRenamed("id", "node"), "node") \

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,15 +53,22 @@ def counted_rows(events: DataFrame, as_of: str | dt.datetime | None) -> DataFram
 
 def not_stored(batch: DataFrame, batch_id: int, store: str, id_col: str, time_col: str) -> DataFrame:
     """First row of every id that no earlier micro-batch stored under the same UTC date
-    of ``time_col``, with that date as ``_day``."""
+    of ``time_col``, with that date as ``_day``.
+
+    Only the folders of the batch's own dates are listed and read, however long the stream has run.
+    """
     rows = batch.dropDuplicates([id_col]).withColumn(DAY_COL, F.to_date(time_col))
-    if batch_id == 0:
-        return rows
-    days = [r[0] for r in rows.select(DAY_COL).distinct().collect()]
+    days = [str(r[0]) for r in rows.select(DAY_COL).distinct().collect() if r[0]]
     id_type = batch.schema[id_col].dataType.simpleString()
-    stored = batch.sparkSession.read.schema(f"{id_col} {id_type}, {BATCH_COL} long, {DAY_COL} date").parquet(store) \
-        .where((F.col(BATCH_COL) < batch_id) & F.col(DAY_COL).isin(days))
-    return rows.join(stored.select(id_col, DAY_COL), [id_col, DAY_COL], "left_anti")
+    reader = batch.sparkSession.read.schema(f"{id_col} {id_type}, {DAY_COL} date, {BATCH_COL} long").option("basePath", store)
+    try:
+        stored = reader.parquet(f"{store}/{DAY_COL}={{{','.join(days)}}}")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return rows
+        raise
+    earlier = stored.where(F.col(BATCH_COL) < batch_id)
+    return rows.join(earlier.select(id_col, DAY_COL), [id_col, DAY_COL], "left_anti")
 
 
 def is_late(limit_seconds: int) -> Column:
@@ -77,7 +85,9 @@ def _each_once(rows: DataFrame, name: str, checkpoint: str, id_col: str, time_co
         fresh = not_stored(batch, batch_id, store, id_col, time_col).persist()
         try:
             write(fresh.drop(DAY_COL), folder)
-            fresh.select(id_col, DAY_COL).write.mode("overwrite").partitionBy(DAY_COL).parquet(f"{store}/{folder}")
+            # A batch that runs again has the same dates, so it replaces exactly what it stored before.
+            fresh.select(id_col, DAY_COL, F.lit(batch_id).alias(BATCH_COL)).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COL, BATCH_COL).parquet(store)
         finally:
             fresh.unpersist()
 

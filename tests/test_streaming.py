@@ -62,6 +62,23 @@ def test_landing_drops_copies_across_restarts(spark, place):
     assert ids == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_batches_read_stored_ids_of_their_own_dates_only(spark, place):
+    sink, ckpt = os.path.join(place, "landed"), os.path.join(place, "ckpt")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    _run(spark, place, lambda src: [jobs.land_events(spark, src, schema, sink, ckpt)])
+    # Made-up next batch: a copy of event 4 and two new events, one of a date never seen.
+    batch = spark.createDataFrame([(4, _t(2, 12, 5)), (8, _t(2, 13)), (9, _t(9))], "event_id long, received_at timestamp")
+    fresh = jobs.not_stored(batch, 3, f"{ckpt}-ids", "event_id", "received_at")
+    assert sorted(r.event_id for r in fresh.collect()) == [8, 9]
+    assert fresh.inputFiles() and all("_day=2024-01-02" in path for path in fresh.inputFiles())
+    # The second batch run again finds what it found the first time.
+    again = jobs.not_stored(batch, 1, f"{ckpt}-ids", "event_id", "received_at")
+    assert again.count() == 3
+    other = batch.where("event_id = 9")
+    assert jobs.not_stored(other, 3, f"{ckpt}-ids", "event_id", "received_at").count() == 1
+    assert jobs.not_stored(batch.limit(0), 3, f"{ckpt}-ids", "event_id", "received_at").count() == 0
+
+
 def test_hourly_counts_and_late_rows(spark, place):
     schema = spark.createDataFrame([], SCHEMA).schema
     out, ckpt = os.path.join(place, "out"), os.path.join(place, "ckpt")

@@ -164,3 +164,42 @@ def test_scaler_sees_every_row_when_the_forest_does_not(spark):
     balanced = forest.rebalance(rows, fit_rows=60)
     assert balanced.means == pytest.approx([199.5, np.mean([i % 7 for i in range(400)])])
     assert balanced.rows.where("event_id >= 0").count() < 120
+
+
+def test_calibration_of_every_run_matches_the_min_max_formula(spark, small, scored):
+    got = collections.defaultdict(list)
+    for r in scores.run_isotonic_calibration(spark, small).collect():
+        got[r.run_id].append((r.score, r.rows, r.positives, r.calibrated))
+    assert set(got) == set(scored)
+    for run, rows in scored.items():
+        found = np.array(sorted(got[run]), float)
+        values, place = np.unique(rows[:, 0], return_inverse=True)
+        n, positive = np.bincount(place), np.bincount(place, rows[:, 1] == 1)
+        assert np.allclose(found[:, :3], np.column_stack([values, n, positive]))
+        # The fit at i is the largest, over starts up to i, of the smallest mean that ends at i or later.
+        n, positive = (np.concatenate([[0], np.cumsum(x)]) for x in (n, positive))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean = (positive[None, 1:] - positive[:-1, None]) / (n[None, 1:] - n[:-1, None])
+        mean = np.where(np.tri(len(values), k=-1, dtype=bool), np.inf, mean)
+        least = np.minimum.accumulate(mean[:, ::-1], axis=1)[:, ::-1]
+        expected = np.where(np.tri(len(values), k=-1, dtype=bool), -np.inf, least).max(axis=0)
+        assert np.allclose(found[:, 3], expected)
+
+
+def test_folds_hold_every_event_once_and_equal_shares(spark, small):
+    labelled = {r.event_id: r.label for r in training.event_labels(spark, small).select("event_id", "label").collect()}
+    rows = training.stratified_folds(spark, small, k=5).collect()
+    assert len(rows) == len(labelled) and {r.event_id: r.label for r in rows} == labelled
+    sizes = collections.Counter((r.label, r.fold) for r in rows)
+    for label in set(labelled.values()):
+        of_label = [sizes[label, fold] for fold in {r.fold for r in rows}]
+        assert len(of_label) == 5 and max(of_label) - min(of_label) <= 1
+
+
+def test_standardized_inputs_have_mean_zero_and_deviation_one(spark, small):
+    raw = {r.event_id: r.features for r in training.assembled_rows(spark, small).collect()}
+    rows = training.standardized_rows(spark, small).collect()
+    before = np.array([list(raw[r.event_id]) for r in rows], float)
+    after = np.array([list(r.scaled) for r in rows], float)
+    spread = before.std(axis=0)
+    assert np.allclose(after, (before - before.mean(axis=0)) / np.where(spread > 0, spread, 1.0), atol=1e-6)

@@ -104,6 +104,19 @@ def test_point_in_time_sees_only_earlier_seconds(spark, dirty):
     assert pit[5].prior_events == 3 and pit[5].rolling_events_7d == 2 and pit[5].recency_seconds == 1
 
 
+def test_busy_days_are_summed_in_running_sums(spark, capsys):
+    # One event every four seconds, on two days a week apart.
+    rows = spark.range(43200).selectExpr("id AS event_id", "'u1' AS user_id", "'purchase' AS action", "1.0D AS value",
+                                         "timestamp_seconds((id % 21600) * 4 + IF(id < 21600, 0, 604800)) AS event_time")
+    got = features.point_in_time_features(rows)
+    got.explain()
+    # A frame that ends at the last row is added up anew for every row of the day.
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
+    # The frame of the second day starts inside the first one and leaves out as many events as it gains.
+    later = got.where("event_id >= 21600").groupBy("rolling_events_7d", "rolling_value_7d").count().collect()
+    assert [tuple(r) for r in later] == [(21600, 21600.0, 21600)]
+
+
 def test_describe_and_quantiles(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 5, 6, 7, 100]], "value double")
     q = quantiles.discrete_quantiles(df, "value", [0.25, 0.75]).first()

@@ -86,7 +86,8 @@ def _each_once(rows: DataFrame, name: str, checkpoint: str, id_col: str, time_co
         try:
             write(fresh.drop(DAY_COL), folder)
             # A batch that runs again has the same dates, so it replaces exactly what it stored before.
-            fresh.select(id_col, DAY_COL, F.lit(batch_id).alias(BATCH_COL)).write.mode("overwrite") \
+            # Ids are brought together by date first: else every task writes a file for every date.
+            fresh.select(id_col, DAY_COL, F.lit(batch_id).alias(BATCH_COL)).hint("rebalance", DAY_COL).write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COL, BATCH_COL).parquet(store)
         finally:
             fresh.unpersist()
@@ -158,7 +159,7 @@ def recent_purchase_feed(spark: SparkSession, source: str, schema: StructType, o
     def write(rows: DataFrame, folder: str) -> None:
         rows.where(F.col("action") == purchase).select(
             "event_id", "user_id", "event_time", "value", F.to_date("event_time").alias("event_date")) \
-            .write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/purchases/{folder}")
+            .hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/purchases/{folder}")
         rows.agg(F.max("event_time").alias("latest_event_time")).write.mode("overwrite").parquet(f"{out}/latest/{folder}")
 
     stream = counted_rows(file_stream(spark, source, schema, files_per_batch), as_of).where(~is_late(lateness_seconds))

@@ -62,6 +62,17 @@ def test_landing_drops_copies_across_restarts(spark, place):
     assert ids == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_ids_of_a_batch_are_stored_together_by_date(spark, place):
+    # Made-up events of two dates, received in turn, so that every task holds both.
+    source, ckpt = os.path.join(place, "source"), os.path.join(place, "ckpt")
+    _feed(spark, source, [(i, "u1", _t(1 + i % 2), "view", 1.0, _t(1 + i % 2, 12, 1), "web", None) for i in range(400)], 0)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    jobs.land_events(spark, os.path.join(source, "*"), schema, os.path.join(place, "landed"), ckpt).awaitTermination()
+    stored = spark.read.parquet(f"{ckpt}-ids")
+    assert stored.count() == 400
+    assert len(stored.inputFiles()) == 2
+
+
 def test_batches_read_stored_ids_of_their_own_dates_only(spark, place):
     sink, ckpt = os.path.join(place, "landed"), os.path.join(place, "ckpt")
     schema = spark.createDataFrame([], SCHEMA).schema

@@ -4,6 +4,7 @@ import datetime
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from eventlab.operators import calibration, neighbors, resampling, sampling, training, tuning
@@ -177,6 +178,25 @@ def test_large_cells_split_until_they_are_small(spark):
     assert neighbors.split_cells(same, cell_rows=30)[1] == []
 
 
+def test_few_cells_are_in_reach_where_inputs_follow_from_each_other(spark):
+    # Made-up points: 18 inputs that all follow from three numbers.
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(4000, 3)) @ rng.normal(size=(3, 18))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "_p long, _pv array<double>")
+    placed = neighbors.cut_cells(points, cell_rows=100, fan_out=8)
+    cell = placed.toPandas().set_index("_p")["_cell"]
+    assert cell.value_counts().max() <= 100 and len(cell) == 4000
+    d = ((x[:200, None] - x[None]) ** 2).sum(-1)
+    d[np.arange(200), np.arange(200)] = np.inf
+    boxes = [b.toPandas() for b in neighbors._boxes(placed)]
+    reached = pd.DataFrame({"_q": range(200), "_qv": list(x[:200]), "_r": np.sqrt(d.min(axis=1)), "_own": "", "_cell": ""})
+    for level in boxes:
+        reached = pd.concat([neighbors._parts_in_reach(rows, level[level["_cell"] == at]) for at, rows in reached.groupby("_cell")])
+    found = set(zip(reached["_q"], reached["_cell"]))
+    assert all((i, cell[int(d[i].argmin())]) in found for i in range(200))
+    assert len(found) < 200 * cell.nunique() / 5
+
+
 def test_tomek_links_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x, label = rng.normal(size=(200, 2)), rng.integers(0, 2, 200).astype(float)

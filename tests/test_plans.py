@@ -203,3 +203,11 @@ def test_standardized_inputs_have_mean_zero_and_deviation_one(spark, small):
     after = np.array([list(r.scaled) for r in rows], float)
     spread = before.std(axis=0)
     assert np.allclose(after, (before - before.mean(axis=0)) / np.where(spread > 0, spread, 1.0), atol=1e-6)
+
+
+def test_class_weights_do_not_compute_the_features_again(spark, folder):
+    def joins(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    # One more join attaches the weights.
+    assert joins(training.training_rows(spark, folder)) <= joins(events.event_feature_table(spark, folder)) + 1

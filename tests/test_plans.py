@@ -211,3 +211,9 @@ def test_class_weights_do_not_compute_the_features_again(spark, folder):
 
     # One more join attaches the weights.
     assert joins(training.training_rows(spark, folder)) <= joins(events.event_feature_table(spark, folder)) + 1
+
+
+def test_retrained_run_scores_features_computed_once(spark, small):
+    later = training.retrain_logged_run(spark, small)
+    assert "Join " not in later._jdf.queryExecution().optimizedPlan().toString()
+    assert later.count() > 0

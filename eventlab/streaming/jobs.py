@@ -82,6 +82,10 @@ def _each_once(rows: DataFrame, name: str, checkpoint: str, id_col: str, time_co
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{BATCH_COL}={batch_id}"
+        # Spark switches adaptive plans off in streams.  No operator keeps state here, so a micro-batch
+        # may be planned like any table: else small ones take as many tasks and files as the largest.
+        for name in ("spark.sql.adaptive.enabled", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"):
+            batch.sparkSession.conf.set(name, "true")
         fresh = not_stored(batch, batch_id, store, id_col, time_col).persist()
         try:
             write(fresh.drop(DAY_COL), folder)

@@ -62,6 +62,16 @@ def test_landing_drops_copies_across_restarts(spark, place):
     assert ids == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_small_batches_are_not_spread_over_all_shuffle_partitions(spark, place):
+    # Made-up events, enough to reach every shuffle partition.
+    source, sink = os.path.join(place, "source"), os.path.join(place, "landed")
+    _feed(spark, source, [(i, "u1", _t(1), "view", 1.0, _t(1, 12, 1), "web", None) for i in range(400)], 0)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    jobs.land_events(spark, os.path.join(source, "*"), schema, sink, os.path.join(place, "ckpt")).awaitTermination()
+    assert jobs.read_batches(spark, sink).count() == 400
+    assert len(spark.read.parquet(sink).inputFiles()) == 1
+
+
 def test_ids_of_a_batch_are_stored_together_by_date(spark, place):
     # Made-up events of two dates, received in turn, so that every task holds both.
     source, ckpt = os.path.join(place, "source"), os.path.join(place, "ckpt")
